@@ -4,7 +4,10 @@ from ledgerflow.functions.dates import (
     calendar_day,
     is_strict_iso_date,
     month_text,
+    ntz_as_utc,
+    ntz_epoch_micros,
     parse_datetime,
+    utc_date,
 )
 from ledgerflow.functions.money import cents, round_cents, to_money
 from ledgerflow.functions.text import (
@@ -22,6 +25,9 @@ __all__ = [
     "fill_missing_emails",
     "is_strict_iso_date",
     "month_text",
+    "ntz_as_utc",
+    "ntz_epoch_micros",
+    "utc_date",
     "normalize_currency",
     "parse_datetime",
     "round_cents",

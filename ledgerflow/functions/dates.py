@@ -60,3 +60,18 @@ def calendar_day(ts: Column | str) -> Column:
 def month_text(ts: Column | str) -> Column:
     """``YYYY-MM`` of a timestamp or date; NULL stays NULL."""
     return F.date_format(_col(ts), "yyyy-MM")
+
+
+def ntz_epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, read as UTC."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
+def ntz_as_utc(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` read as a UTC instant (``timestamp``), independent of the session zone."""
+    return F.timestamp_micros(ntz_epoch_micros(ts))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant (``timestamp``), independent of the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

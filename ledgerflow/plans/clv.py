@@ -112,6 +112,72 @@ def clv_deciles(report: DataFrame) -> DataFrame:
     )
 
 
+def _completed_dated_facts(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Completed, dated facts of known customers with the customer's parsed signup."""
+    f = fct.where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull()).select(
+        "customer_id", "usd_amount", parse_datetime("order_date").alias("_ts")
+    ).where(F.col("_ts").isNotNull())
+    d = dim.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", parse_datetime("signup_date").alias("_signup")
+    )
+    return f.join(d, "customer_id")
+
+
+def cohort_revenue_matrix(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Completed revenue and active customers by signup cohort and order month."""
+    rows = _completed_dated_facts(dim, fct).where(F.col("_signup").isNotNull())
+    return rows.groupBy(
+        month_text("_signup").alias("customer_cohort"), month_text("_ts").alias("order_month")
+    ).agg(
+        F.count_distinct("customer_id").alias("active_customers"),
+        F.count(F.lit(1)).alias("order_count"),
+        to_money(F.sum(cents("usd_amount"))).alias("revenue_usd"),
+    )
+
+
+def cohort_retention(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Share of each signup cohort ordering (completed) in each month after signup."""
+    cohorts = (
+        dim.where(F.col("customer_id").isNotNull())
+        .select(customer_cohort().alias("customer_cohort"))
+        .where(F.col("customer_cohort").isNotNull())
+        .groupBy("customer_cohort")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    )
+    rows = _completed_dated_facts(dim, fct).where(F.col("_signup").isNotNull())
+    months = (F.year("_ts") * 12 + F.month("_ts")) - (F.year("_signup") * 12 + F.month("_signup"))
+    active = (
+        rows.select("customer_id", month_text("_signup").alias("customer_cohort"), months.alias("m"))
+        .where(F.col("m") >= 0)
+        .groupBy("customer_cohort", F.col("m").cast("int").alias("months_since_signup"))
+        .agg(F.count_distinct("customer_id").alias("active_customers"))
+    )
+    return active.join(cohorts, "customer_cohort").select(
+        "customer_cohort",
+        "months_since_signup",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def customer_rfm(dim: DataFrame, fct: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """Recency (days from the last completed order day to ``as_of``), frequency and
+    monetary value of completed, dated orders per known customer."""
+    rows = _completed_dated_facts(dim, fct)
+    return rows.groupBy("customer_id").agg(
+        F.max(F.to_date("_ts")).alias("last_order_day"),
+        F.count(F.lit(1)).alias("frequency"),
+        to_money(F.sum(cents("usd_amount"))).alias("monetary_usd"),
+    ).select(
+        "customer_id",
+        "last_order_day",
+        F.datediff(F.lit(as_of).cast("date"), "last_order_day").cast("int").alias("recency_days"),
+        "frequency",
+        "monetary_usd",
+    )
+
+
 # -- runnable from a folder of raw tables ------------------------------------------------
 
 
@@ -135,3 +201,18 @@ def top_customers_by_cohort_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clv_deciles_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return clv_deciles(clv_report_at(spark, base_dir))
+
+
+def cohort_revenue_matrix_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_at(spark, base_dir)
+    return cohort_revenue_matrix(star.dim, star.fct)
+
+
+def cohort_retention_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_at(spark, base_dir)
+    return cohort_retention(star.dim, star.fct)
+
+
+def customer_rfm_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_at(spark, base_dir)
+    return customer_rfm(star.dim, star.fct)
