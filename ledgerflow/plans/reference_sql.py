@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file is one statement over the raw tables registered as views
 under their own names. ``{star}`` expands to the shared definitions of the cleaned
-tables in ``sql/star.sql``; ``sql/macros.sql`` defines the text and date helpers and
+tables in ``sql/star.sql``; ``{star_latest}`` builds them from the latest version of
+each order (``sql/latest_orders.sql``) instead of the first deliveries; ``sql/macros.sql`` defines the text and date helpers and
 must run first on the same connection. Tests compare the Spark results with these.
 """
 
@@ -21,7 +22,7 @@ def macros() -> str:
 
 def available() -> list[str]:
     folder = resources.files("ledgerflow.plans").joinpath("sql")
-    skip = {"star.sql", "macros.sql"}
+    skip = {"star.sql", "macros.sql", "latest_orders.sql"}
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name not in skip)
 
 
@@ -29,6 +30,9 @@ def reference_sql(name: str) -> str:
     """The statement for report ``name``, with shared definitions expanded."""
     text = _read(name)
     star = _strip_comments(_read("star"))
+    if "{star_latest}" in text:
+        latest = _strip_comments(_read("latest_orders"))
+        text = text.replace("{star_latest}", latest + "\n" + star.replace("FROM shop_orders AS o", "FROM latest_orders AS o"))
     return text.replace("{star}", star)
 
 

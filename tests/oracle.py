@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import timezone
 
 import duckdb
 
@@ -33,6 +34,8 @@ def _norm(v):
             return (1, "nan")
         return (2, round(v, 6))
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return (3, v.isoformat())
     return (4, v)
 
@@ -55,7 +58,7 @@ def same_rows(a, b, rel=1e-9):
                 if not math.isclose(u, v, rel_tol=rel, abs_tol=1e-9):
                     return False, f"{x} != {y}"
             elif hasattr(u, "isoformat") and hasattr(v, "isoformat"):
-                if u.replace(tzinfo=None) != v.replace(tzinfo=None) if hasattr(u, "tzinfo") and hasattr(v, "tzinfo") else u != v:
+                if _norm(u) != _norm(v):
                     return False, f"{x} != {y}"
             elif u != v:
                 return False, f"{x} != {y}"
