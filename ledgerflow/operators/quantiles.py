@@ -28,43 +28,36 @@ def grouped_median(df: DataFrame, group: str, value: str, out: str = "median") -
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
     )
-    lo, hi = F.col("_q")[0], F.col("_q")[1]
-    below = (
-        vals.join(stats.select(group, lo.alias("_lo")), group)
-        .groupBy(group)
-        .agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    )
-    bounds = stats.join(below, group).select(
+    bounds = stats.select(
         group,
-        "_n",
         ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
         ((F.col("_n") + 2) / 2).cast("long").alias("_k2"),
-        lo.alias("_lo"),
-        hi.alias("_hi"),
-        "_below",
+        F.col("_q")[0].alias("_lo"),
+        F.col("_q")[1].alias("_hi"),
         "_min",
         "_max",
     )
-    # Ranks k1 <= k2 must fall inside (below, below + rows in [lo, hi]); else widen.
-    inside = vals.join(bounds, group).where(
-        (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
-    )
-    counted = inside.groupBy(group).agg(F.count(F.lit(1)).alias("_inside"))
-    checked = bounds.join(counted, group, "left").withColumn(
-        "_ok",
-        (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.coalesce("_inside", F.lit(0))),
+    # One pass counts, per group, the rows below and inside the bracket; ranks
+    # k1 <= k2 must fall inside (below, below + inside], else the group widens.
+    x = F.col(value)
+    counts = (
+        vals.join(bounds.select(group, "_lo", "_hi"), group)
+        .groupBy(group)
+        .agg(
+            F.count_if(x < F.col("_lo")).alias("_below"),
+            F.count_if((x >= F.col("_lo")) & (x <= F.col("_hi"))).alias("_inside"),
+        )
     )
-    plan = checked.select(
+    ok = (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_inside"))
+    plan = bounds.join(counts, group).select(
         group,
         "_k1",
         "_k2",
-        F.when(F.col("_ok"), F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(F.col("_ok"), F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-        F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-    )
-    window = vals.join(plan, group).where(
-        (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
+        F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
+        F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
+        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
+    window = vals.join(plan, group).where((x >= F.col("_lo")) & (x <= F.col("_hi")))
     w = Window.partitionBy(group).orderBy(value)
     ranked = window.withColumn("_r", F.row_number().over(w) + F.col("_below"))
     picked = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))

@@ -14,6 +14,7 @@ from ledgerflow.functions.money import CENTS_TYPE, cents, round_cents, to_money
 from ledgerflow.operators.quantiles import grouped_median
 from ledgerflow.plans.clv import COMPLETED, asof_facts
 from ledgerflow.plans.star import Star, star_at
+from ledgerflow.session import cut_lineage
 from ledgerflow.sources.schemas import FX_ASSUMED_USD, FX_EXACT, FX_PRIOR
 
 _ZERO = F.lit(0).cast(CENTS_TYPE)
@@ -161,7 +162,9 @@ def unknown_currency_codes(fct: DataFrame, valid_rates: DataFrame) -> DataFrame:
 def amount_outliers(fct: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Facts whose amount lies more than ``threshold`` median absolute deviations from
     the median amount of their currency (currencies with a zero deviation skipped)."""
-    rows = fct.where(F.col("currency").isNotNull()).select("order_id", "currency", "total_amount")
+    # Both medians and the scoring read these three columns several times: materialize
+    # them once in the shared checkpoint folder instead of recomputing the facts.
+    rows = cut_lineage(fct.where(F.col("currency").isNotNull()).select("order_id", "currency", "total_amount"))
     med = grouped_median(rows, "currency", "total_amount", "median_amount")
     dev = rows.join(med, "currency").withColumn("_dev", F.abs(F.col("total_amount") - F.col("median_amount")))
     mad = grouped_median(dev, "currency", "_dev", "mad")
