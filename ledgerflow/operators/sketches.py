@@ -1,0 +1,54 @@
+"""Frequent-item (heavy hitter) counting in one pass with bounded memory.
+
+Each input partition keeps a Misra-Gries summary of at most ``k`` counters, fed with
+the exact counts of each Arrow batch and shrunk whenever it grows past ``k`` (the
+mergeable form of the summary). A summary underestimates every count by at most
+``n_p / (k + 1)`` for a partition of ``n_p`` rows, so after adding the per-partition
+summaries (at most ``k`` rows per partition cross the network) every estimate lies
+within ``N / (k + 1)`` below the true count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item long, n long, is_total boolean"
+
+
+def _summaries(key: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[key].dropna().astype("int64")
+            rows += len(values)
+            if values.empty:
+                continue
+            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"item": counters.index.astype("int64"), "n": counters.values.astype("int64")})
+        out["is_total"] = False
+        total = pd.DataFrame({"item": [0], "n": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, key: str, error: float = 0.0005) -> tuple[DataFrame, DataFrame]:
+    """Estimated counts of the frequent non-NULL values of ``key``.
+
+    Returns (items, total): ``items`` has (item, approx_count) for every value that
+    may hold more than ``error`` of the rows, each estimate at most ``error * N`` below
+    the true count; ``total`` is one row with N, the number of non-NULL values.
+    """
+    k = int(1 / error) + 1
+    parts = df.select(key).mapInPandas(_summaries(key, k), _SUMMARY_SCHEMA)
+    items = parts.where(~F.col("is_total")).groupBy("item").agg(F.sum("n").alias("approx_count"))
+    total = parts.where(F.col("is_total")).agg(F.sum("n").alias("total"))
+    return items, total
