@@ -17,7 +17,8 @@ from ledgerflow.plans.star import Star, star_at
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources.schemas import FX_ASSUMED_USD, FX_EXACT, FX_PRIOR
 
-_ZERO = F.lit(0).cast(CENTS_TYPE)
+def _zero():
+    return F.lit(0).cast(CENTS_TYPE)
 
 
 def _completed():
@@ -39,8 +40,8 @@ def daily_revenue_usd(fct: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.count_if(done).alias("completed_orders"),
-            F.sum(F.when(done, cents("usd_amount")).otherwise(_ZERO)).alias("_rev"),
-            F.sum(F.when(assumed, cents("usd_amount")).otherwise(_ZERO)).alias("_assumed"),
+            F.sum(F.when(done, cents("usd_amount")).otherwise(_zero())).alias("_rev"),
+            F.sum(F.when(assumed, cents("usd_amount")).otherwise(_zero())).alias("_assumed"),
         )
         .select(
             "order_day",
@@ -98,7 +99,7 @@ def daily_orders_gapfill(fct: DataFrame) -> DataFrame:
         .groupBy(calendar_day("_ts").alias("order_day"))
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.sum(F.when(_completed(), cents("usd_amount")).otherwise(_ZERO)).alias("_done"),
+            F.sum(F.when(_completed(), cents("usd_amount")).otherwise(_zero())).alias("_done"),
         )
     )
     span = daily.agg(F.min("order_day").alias("lo"), F.max("order_day").alias("hi"))
