@@ -39,11 +39,12 @@ class KeyedTable:
         )
         out.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def exists(self) -> bool:
+    def has_batch(self, batch_id: int) -> bool:
+        """True when batch ``batch_id`` was written completely (its job committed)."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        marker = jvm.org.apache.hadoop.fs.Path(self.batch_path(batch_id) + "/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(marker)
 
     def read(self) -> DataFrame:
         """The current rows: the highest version per key, deletions removed."""

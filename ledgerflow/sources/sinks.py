@@ -18,7 +18,9 @@ from py4j.protocol import Py4JError
 log = logging.getLogger("ledgerflow")
 
 # Options that make a CSV export read back exactly: quotes are doubled (RFC 4180),
-# padding is kept, NULL is an empty unquoted field and an empty string is "".
+# padding is kept, NULL is an empty unquoted field and an empty string is "". On
+# reading, an unquoted empty field is mapped to a NUL-character marker, which the
+# reader turns into NULL, so that a quoted "" stays an empty string.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -33,7 +35,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -63,11 +63,13 @@ def incremental_order_load(spark: SparkSession, base_dir: str, out_dir: str, max
 
 
 def stream_order_upsert(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_batch=None) -> DataFrame:
-    """Start from the facts of the first deliveries, then stream the change feed."""
+    """Start from the facts of the first deliveries (written once, as batch 0), then
+    stream the change feed; a restart resumes the stream."""
     book = _book(spark, base_dir)
     table = fact_table(spark, f"{out_dir}/fct_orders")
-    base = clean_orders(extract_source(spark, base_dir, "orders"), book)
-    table.write_batch(base, 0, change_version(F.lit(False), F.lit(None)))
+    if not table.has_batch(0):
+        base = clean_orders(extract_source(spark, base_dir, "orders"), book)
+        table.write_batch(base, 0, change_version(F.lit(False), F.lit(None)))
     updates = landing_stream(spark, table_path(base_dir, "order_updates"), UPDATE_SCHEMA, max_files_per_batch)
     run_until_caught_up(start_order_upsert(updates, book, table, f"{out_dir}/_checkpoint"))
     return table.read()
