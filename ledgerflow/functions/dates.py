@@ -24,9 +24,8 @@ from ledgerflow.functions.text import strip_whitespace
 _DATE_PART = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
 _TIME_PART = r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?"
 _ACCEPTED = "^" + _DATE_PART + _TIME_PART + "$"
-_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})"
-_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
 _STRICT_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,12 +33,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_datetime(c: Column | str) -> Column:
-    """Parse text by the cleaning date rule into ``timestamp_ntz``; NULL when invalid."""
+    """Parse text by the cleaning date rule into ``timestamp_ntz``; NULL when invalid.
+
+    One pattern test validates the shape. Only the compact ``YYYYMMDD`` date needs
+    rewriting; ``try_cast`` to ``timestamp_ntz`` ignores a zone suffix and rejects dates
+    that do not exist, such as 2022-02-30.
+    """
     text = strip_whitespace(c)
-    canonical = F.regexp_replace(
-        F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3"), _ZONE_SUFFIX, ""
-    )
-    return F.when(text.rlike(_ACCEPTED), canonical.try_cast("timestamp_ntz"))
+    dashed = F.when(text.substr(5, 1) == "-", text).otherwise(F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3"))
+    return F.when(text.rlike(_ACCEPTED), dashed.try_cast("timestamp_ntz"))
 
 
 def is_strict_iso_date(c: Column | str) -> Column:

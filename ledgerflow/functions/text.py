@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 # Placeholder written where a customer has no usable email address.
 UNKNOWN_EMAIL = "unknown@domain.com"
 
-# Leading or trailing whitespace of any kind: Unicode White_Space (spaces, tabs, newlines,
-# no-break and ideographic spaces) plus the ASCII separators 0x1c-0x1f.
-_EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Whitespace of any kind, as stripped from both ends of text: the Unicode White_Space
+# characters (tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space) and the
+# ASCII information separators 0x1c-0x1f.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+    "\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Anything that is not a decimal digit of some script.
 _NON_DIGIT = r"\P{Nd}"
@@ -25,8 +33,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind (not only the space character)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing whitespace of any kind (not only the space character).
+
+    Spark's ``trim`` with a character set runs without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def standardize_phone(c: Column | str) -> Column:
@@ -46,6 +57,20 @@ def fill_missing_emails(c: Column | str, placeholder: str = UNKNOWN_EMAIL) -> Co
     return F.coalesce(F.nullif(strip_whitespace(c), F.lit("")), F.lit(placeholder))
 
 
+# Text that upper-casing leaves unchanged: ASCII with no lowercase letter.
+_ASCII_NO_LOWER = r"^[\x00-\x60\x7b-\x7f]*$"
+
+
+def upper_case(c: Column | str) -> Column:
+    """Unicode upper case, skipping the case mapping when it cannot change the text.
+
+    Spark's ``upper`` goes through full Unicode case mapping, which costs far more
+    than the pattern test that proves most codes are already upper-case ASCII.
+    """
+    c = _col(c)
+    return F.when(c.rlike(_ASCII_NO_LOWER), c).otherwise(F.upper(c))
+
+
 def normalize_currency(c: Column | str) -> Column:
     """Strip whitespace and upper-case a currency code; an empty code becomes NULL."""
-    return F.nullif(F.upper(strip_whitespace(c)), F.lit(""))
+    return F.nullif(upper_case(strip_whitespace(c)), F.lit(""))

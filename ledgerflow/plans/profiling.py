@@ -10,12 +10,17 @@ purpose: it reports what the raw text looks like.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_strict_iso_date
 from ledgerflow.sources import RawTables, load_raw_tables
+from ledgerflow.sources.sinks import write_counted
+
+# Profiling checks submitted to Spark at the same time.
+PARALLEL_CHECKS = 6
 
 # Labels of the three raw sources in profiling output.
 SOURCE_LABELS = {"customers": "customers", "orders": "orders", "rates": "exchange_rates"}
@@ -239,13 +244,21 @@ def run_check(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def quality_profile_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Run all checks, write each check's rows to ``out_dir/<check>``, and return
-    (check_name, result_rows). Row counts come from the written files' metadata."""
-    raw = load_raw_tables(spark, base_dir)
-    counts = []
-    for name, check in CHECKS.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        check(raw).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    (check_name, result_rows), counted while writing.
+
+    The raw tables are read as stored: every check prunes to the few columns it needs,
+    so rereading the columnar files is cheaper than caching whole tables.
+    """
+    raw = load_raw_tables(spark, base_dir, spread_small=False)
+
+    def run(item):
+        name, check = item
+        return name, write_counted(check(raw), f"{out_dir.rstrip('/')}/{name}")
+
+    # The checks are independent jobs; submitting them together keeps every core busy
+    # while small checks wait on scheduling.
+    with ThreadPoolExecutor(max_workers=PARALLEL_CHECKS) as pool:
+        counts = list(pool.map(run, CHECKS.items()))
     return spark.createDataFrame(counts, "check_name string, result_rows bigint")
 
 

@@ -27,6 +27,17 @@ def require_columns(df: DataFrame, required, source: str = "source") -> DataFram
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A large source already splits into many file partitions and is returned as it is;
+    a small one stored as a single unsplittable file would otherwise run every
+    expression of its stage in one task, so it is spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _declare(df: DataFrame, declared: dict) -> DataFrame:
     typed = {**KNOWN_OPTIONAL, **declared}
     return df.select(
@@ -42,7 +53,7 @@ def table_path(base_dir: str, table: str) -> str:
 
 
 def extract_source(
-    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", spread_small: bool = True
 ) -> DataFrame:
     """Read the source called ``name`` ('customers', 'orders' or 'rates') from ``base_dir``.
 
@@ -54,14 +65,15 @@ def extract_source(
     path = table_path(base_dir, SOURCE_TABLES[name]) if fmt == "parquet" else base_dir
     df = spark.read.format(fmt).load(path)
     require_columns(df, REQUIRED[name], SOURCE_TABLES[name])
-    return _declare(df, REQUIRED[name])
+    typed = _declare(df, REQUIRED[name])
+    return spread(typed) if spread_small else typed
 
 
 def read_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the order change feed: order columns plus ``loaded_at`` and ``change_seq``."""
     df = spark.read.parquet(table_path(base_dir, "order_updates"))
     require_columns(df, [*ORDER_COLUMNS, "loaded_at", "change_seq"], "order_updates")
-    return _declare(df, ORDER_COLUMNS)
+    return spread(_declare(df, ORDER_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -71,10 +83,10 @@ class RawTables:
     rates: DataFrame
 
 
-def load_raw_tables(spark: SparkSession, base_dir: str) -> RawTables:
+def load_raw_tables(spark: SparkSession, base_dir: str, spread_small: bool = True) -> RawTables:
     """The three raw sources of the order load."""
     return RawTables(
-        customers=extract_source(spark, base_dir, "customers"),
-        orders=extract_source(spark, base_dir, "orders"),
-        rates=extract_source(spark, base_dir, "rates"),
+        customers=extract_source(spark, base_dir, "customers", spread_small=spread_small),
+        orders=extract_source(spark, base_dir, "orders", spread_small=spread_small),
+        rates=extract_source(spark, base_dir, "rates", spread_small=spread_small),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions import ntz_as_utc, parse_datetime, utc_date
+from ledgerflow.functions import ntz_as_utc, parse_datetime, strip_whitespace, utc_date
 from ledgerflow.functions.money import CENTS_TYPE, cents, to_money
 from ledgerflow.operators.customers import clean_contacts
 from ledgerflow.operators.orders import clean_orders, convert_to_usd, valid_amount
@@ -163,7 +163,7 @@ def start_quality_counts(orders: DataFrame, table: KeyedTable, checkpoint: str)
 
     The state holds one row per landing day; each batch writes the days it changed.
     """
-    cur = F.regexp_replace(F.col("currency"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+    cur = strip_whitespace("currency")
     counts = orders.groupBy(utc_date("loaded_at").alias("load_day")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(invalid_amount()).alias("invalid_amount"),
