@@ -175,6 +175,28 @@ def amount_outliers(fct: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
 
 
+# Age bands of a latest-prior rate, in days: label and smallest age.
+RATE_AGE_BANDS = [("1d", 1), ("2-3d", 2), ("4-7d", 4), ("8-30d", 8), (">30d", 31)]
+
+
+def asof_rate_age(asof: DataFrame) -> DataFrame:
+    """How old the rate is for orders priced with an earlier rate ('prior'), per
+    currency and age band: orders, value and the oldest age, to judge whether pricing
+    at the latest earlier rate is safe."""
+    rows = asof.where(F.col("fx_rate_source") == FX_PRIOR).withColumn(
+        "age_days", F.datediff(F.to_date(parse_datetime("order_date")), F.to_date("rate_time"))
+    )
+    (first_label, _), *older = RATE_AGE_BANDS
+    band = F.lit(first_label)
+    for label, lower in older:
+        band = F.when(F.col("age_days") >= lower, F.lit(label)).otherwise(band)
+    return rows.groupBy("currency", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        to_money(F.sum(cents("usd_amount"))).alias("usd_total"),
+        F.max("age_days").cast("int").alias("max_age_days"),
+    )
+
+
 # -- runnable from a folder of raw tables ------------------------------------------------
 
 
@@ -219,3 +241,7 @@ def convert_usd_asof_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return asof_facts(star_at(spark, base_dir)).select(
         "order_id", "currency", "rate_time", "exchange_rate", "usd_amount", "fx_rate_source"
     )
+
+
+def asof_rate_age_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return asof_rate_age(asof_facts(star_at(spark, base_dir)))
