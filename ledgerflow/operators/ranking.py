@@ -59,15 +59,19 @@ def value_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int]:
 def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     """Add ``out`` = 1 + number of rows of ``df`` whose ``value`` is strictly greater.
 
-    The per-value ranks are joined back on the value; adaptive execution splits the
-    partition of a hot value (for example the many customers worth 0).
+    ``df`` is materialized once in the checkpoint folder, since both the value counts
+    and the final rows read it. The per-value ranks are joined back on the value;
+    adaptive execution splits the partition of a hot value (for example the many
+    customers worth 0).
     """
+    df = cut_lineage(df)
     ranks, _ = value_ranks(df, value)
     return df.join(ranks.select(value, (F.col("greater") + 1).alias(out)), value)
 
 
 def decile_desc(df: DataFrame, value: str, out: str = "decile") -> DataFrame:
     """Add ``out`` = 1 + floor(10 * g / n), g = rows with a strictly greater value."""
+    df = cut_lineage(df)
     ranks, total = value_ranks(df, value)
     dec = (F.floor(F.col("greater") * 10 / F.lit(max(total, 1))) + 1).cast("int")
     return df.join(ranks.select(value, dec.alias(out)), value)

@@ -166,9 +166,10 @@ def amount_outliers(fct: DataFrame, threshold: float = 10.0) -> DataFrame:
     # Both medians and the scoring read these three columns several times: materialize
     # them once in the shared checkpoint folder instead of recomputing the facts.
     rows = cut_lineage(fct.where(F.col("currency").isNotNull()).select("order_id", "currency", "total_amount"))
-    med = grouped_median(rows, "currency", "total_amount", "median_amount")
+    # One row per currency each; materialized so later steps do not recompute them.
+    med = cut_lineage(grouped_median(rows, "currency", "total_amount", "median_amount"))
     dev = rows.join(med, "currency").withColumn("_dev", F.abs(F.col("total_amount") - F.col("median_amount")))
-    mad = grouped_median(dev, "currency", "_dev", "mad")
+    mad = cut_lineage(grouped_median(dev, "currency", "_dev", "mad"))
     scored = dev.join(mad.where(F.col("mad") > 0), "currency").withColumn("score", F.col("_dev") / F.col("mad"))
     return scored.where(F.col("score") > threshold).select(
         "order_id", "currency", "total_amount", "median_amount", "mad", "score"

@@ -1,6 +1,6 @@
 """Session helpers: recommended settings and the shared working folder.
 
-Jobs that write (table loads, exports, streams, lineage checkpoints) put their files
+Jobs that write (table loads, exports, streams, lineage cuts) put their files
 under the folder the cluster names in ``spark.checkpoint.dir``. It must be shared by
 all executors (HDFS, object storage or a shared mount), never a machine-local folder.
 """
@@ -50,13 +50,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, cutting its lineage.
 
-    A reliable checkpoint survives lost executors. When the SparkContext has no
-    checkpoint folder yet, the session's ``spark.checkpoint.dir`` is used.
+    The table survives lost executors, is written in one pass (a reliable RDD
+    checkpoint computes its input a second time to write it) and is columnar, so later
+    readers prune columns. The folder is scratch space of the session.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark)}/ledgerflow/lineage/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -27,15 +27,23 @@ def require_columns(df: DataFrame, required, source: str = "source") -> DataFram
     return df
 
 
+# Scans smaller than this stay as they are: spreading them costs more than it saves.
+SPREAD_MIN_BYTES = 1 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
     A large source already splits into many file partitions and is returned as it is;
     a small one stored as a single unsplittable file would otherwise run every
-    expression of its stage in one task, so it is spread round-robin.
+    expression of its stage in one task, so it is hash-partitioned on all its columns
+    (deterministic on retries, and without the sort a round-robin split needs).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
 
 
 def _declare(df: DataFrame, declared: dict) -> DataFrame:

@@ -77,13 +77,16 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) ->
 
 
 def clustered(df: DataFrame, key: str, tiebreak: str | None = None) -> DataFrame:
-    """Lay rows out by ``key``: range-partitioned and sorted within files.
+    """Lay rows out by ``key``: all rows of a key value together, sorted within files.
 
-    Readers filtering on ``key`` then skip files by their min/max statistics. The
-    tiebreak column spreads a very frequent key over several files instead of one.
+    A rebalance by ``key`` hash-partitions the rows without the sampling pass a range
+    partitioning needs (which would compute the whole input twice); adaptive execution
+    splits the partition of a very frequent key over several tasks and merges small
+    ones. Sorting within files lets readers filtering on ``key`` skip row groups by
+    their min/max statistics.
     """
     cols = [key] + ([tiebreak] if tiebreak else [])
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    return df.hint("rebalance", key).sortWithinPartitions(*cols)
 
 
 def write_csv(df: DataFrame, path: str) -> int:
