@@ -24,7 +24,7 @@ def connected_components(entities: DataFrame, links: DataFrame, entity: str = "i
     ``entities`` lists ids (one column ``entity``); ``links`` has (entity, value) rows
     meaning the entity holds that attribute value.
     """
-    links = links.select(F.col(entity).alias("_e"), F.col(value).alias("_v")).distinct()
+    links = cut_lineage(links.select(F.col(entity).alias("_e"), F.col(value).alias("_v")).distinct())
     labels = cut_lineage(entities.select(F.col(entity).alias("_e")).distinct().withColumn("_l", F.col("_e")))
     for _ in range(MAX_ROUNDS):
         value_min = links.join(labels, "_e").groupBy("_v").agg(F.min("_l").alias("_vl"))

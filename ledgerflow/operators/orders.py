@@ -21,8 +21,13 @@ def valid_amount(amount: str = "total_amount"):
 
 
 def filter_invalid_amounts(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
-    """Keep orders whose amount is positive, whatever their status."""
-    return orders.where(valid_amount(amount))
+    """Keep orders whose amount is positive, whatever their status.
+
+    Written as plain comparisons so that ``IsNotNull`` and ``GreaterThan`` reach the
+    Parquet scan (row groups with no positive amount are skipped).
+    """
+    a = F.col(amount)
+    return orders.where(a.isNotNull() & (a > 0) & ~F.isnan(a))
 
 
 def convert_to_usd(orders: DataFrame, book: RateBook) -> DataFrame:

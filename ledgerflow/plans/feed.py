@@ -27,29 +27,32 @@ ORDER_STATE_COLUMNS = [
 ]
 
 
-def _versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """All rows of both inputs with a version key ordering them within an order."""
-    first = orders.select(*ORDER_STATE_COLUMNS, F.lit(None).cast("bigint").alias("change_seq"))
-    later = updates.select(*ORDER_STATE_COLUMNS, "change_seq")
-    rows = first.unionByName(later)
-    key = F.struct(
-        F.col("change_seq").isNotNull().alias("is_change"),
-        F.col("change_seq").alias("seq"),
-        F.col("loaded_at").alias("landed"),
-    )
-    return rows.withColumn("_vkey", key)
+def _distinct_changes(updates: DataFrame) -> DataFrame:
+    """One row per (order, change_seq): replayed feed rows are equal, keep one.
+
+    Only the feed is shuffled here; it is small next to the first deliveries.
+    """
+    return updates.select(*ORDER_STATE_COLUMNS, "change_seq").dropDuplicates(["order_id", "change_seq"])
 
 
 def order_latest_state(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per order id: the columns of its last version and its number of versions.
 
-    One shuffle by order id; the aggregation keeps only the running maximum per order.
+    First deliveries are shuffled once, by order id, into an aggregation that keeps the
+    running latest version per order (a change ranks above the first delivery, a larger
+    ``change_seq`` above a smaller one, a later landing above an earlier duplicate).
     """
-    rows = _versions(orders, updates)
+    first = orders.select(*ORDER_STATE_COLUMNS, F.lit(None).cast("bigint").alias("change_seq"))
+    rows = first.unionByName(_distinct_changes(updates))
+    key = F.struct(
+        F.col("change_seq").isNotNull().alias("is_change"),
+        F.col("change_seq").alias("seq"),
+        F.col("loaded_at").alias("landed"),
+    )
     latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct(*ORDER_STATE_COLUMNS[1:], "change_seq"), "_vkey").alias("_last"),
+        F.max_by(F.struct(*ORDER_STATE_COLUMNS[1:], "change_seq"), key).alias("_last"),
         F.max(F.col("change_seq").isNull().cast("int")).alias("_has_first"),
-        F.count_distinct("change_seq").alias("_changes"),
+        F.count("change_seq").alias("_changes"),
     )
     return latest.select(
         "order_id",
@@ -71,9 +74,7 @@ def order_status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("status", "loaded_at"), "loaded_at").alias("_v"))
         .select("order_id", "_v.status", "_v.loaded_at", F.lit(None).cast("bigint").alias("change_seq"))
     )
-    later = updates.groupBy("order_id", "change_seq").agg(
-        F.first("status").alias("status"), F.first("loaded_at").alias("loaded_at")
-    )
+    later = _distinct_changes(updates).select("order_id", "status", "loaded_at", "change_seq")
     rows = first.unionByName(later)
     w = Window.partitionBy("order_id").orderBy(F.col("change_seq").asc_nulls_first())
     prev = rows.withColumn("from_status", F.lag("status").over(w)).withColumn(
