@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import UNKNOWN_EMAIL
 from ledgerflow.operators.rates import duplicate_rate_keys, prepare_exchange_rates
-from ledgerflow.plans.clv import clv_report
 from ledgerflow.plans.star import Star, star_at
 from ledgerflow.sources import load_raw_tables
 from ledgerflow.sources.schemas import FX_ASSUMED_USD, FX_EXACT, FX_NATIVE_USD
@@ -100,8 +99,13 @@ def report_reconciliation(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_if(F.col("customer_id").isNull()).alias("null_customer_facts"),
     )
-    report = clv_report(star.dim, star.fct).agg(
-        F.coalesce(F.sum("total_orders_placed"), F.lit(0)).alias("report_orders")
+    # The report's order counts are per-customer fact counts joined to the dimension;
+    # their sum needs neither names nor ranks.
+    per_customer = star.fct.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    report = (
+        star.dim.select("customer_id")
+        .join(per_customer, "customer_id")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("report_orders"))
     )
     ids = star.dim.select(F.col("customer_id").alias("_dim_id")).where(F.col("_dim_id").isNotNull()).distinct()
     orphans = (

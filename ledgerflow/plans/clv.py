@@ -112,44 +112,56 @@ def clv_deciles(report: DataFrame) -> DataFrame:
     )
 
 
-def _completed_dated_facts(dim: DataFrame, fct: DataFrame) -> DataFrame:
-    """Completed, dated facts of known customers with the customer's parsed signup."""
-    f = fct.where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull()).select(
-        "customer_id", "usd_amount", parse_datetime("order_date").alias("_ts")
-    ).where(F.col("_ts").isNotNull())
-    d = dim.where(F.col("customer_id").isNotNull()).select(
+def _completed_by_customer_month(fct: DataFrame) -> DataFrame:
+    """Completed, dated facts of non-NULL customers, aggregated per customer and month.
+
+    Aggregating before the join with the dimension keeps a customer with a large share
+    of all orders to one row per month, so the join is neither large nor skewed.
+    """
+    ts = parse_datetime("order_date")
+    return (
+        fct.where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull())
+        .select("customer_id", "usd_amount", ts.alias("_ts"))
+        .where(F.col("_ts").isNotNull())
+        .groupBy("customer_id", F.year("_ts").alias("_y"), F.month("_ts").alias("_m"))
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            F.sum(cents("usd_amount")).alias("_cents"),
+            F.max(F.to_date("_ts")).alias("_last_day"),
+        )
+    )
+
+
+def _signups(dim: DataFrame) -> DataFrame:
+    return dim.where(F.col("customer_id").isNotNull()).select(
         "customer_id", parse_datetime("signup_date").alias("_signup")
     )
-    return f.join(d, "customer_id")
 
 
 def cohort_revenue_matrix(dim: DataFrame, fct: DataFrame) -> DataFrame:
     """Completed revenue and active customers by signup cohort and order month."""
-    rows = _completed_dated_facts(dim, fct).where(F.col("_signup").isNotNull())
-    return rows.groupBy(
-        month_text("_signup").alias("customer_cohort"), month_text("_ts").alias("order_month")
-    ).agg(
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count(F.lit(1)).alias("order_count"),
-        to_money(F.sum(cents("usd_amount"))).alias("revenue_usd"),
+    rows = _completed_by_customer_month(fct).join(_signups(dim), "customer_id").where(F.col("_signup").isNotNull())
+    order_month = F.format_string("%04d-%02d", F.col("_y"), F.col("_m"))
+    return rows.groupBy(month_text("_signup").alias("customer_cohort"), order_month.alias("order_month")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("_orders").cast("bigint").alias("order_count"),
+        to_money(F.sum("_cents")).alias("revenue_usd"),
     )
 
 
 def cohort_retention(dim: DataFrame, fct: DataFrame) -> DataFrame:
     """Share of each signup cohort ordering (completed) in each month after signup."""
-    cohorts = (
-        dim.where(F.col("customer_id").isNotNull())
-        .select(customer_cohort().alias("customer_cohort"))
-        .where(F.col("customer_cohort").isNotNull())
-        .groupBy("customer_cohort")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    signups = _signups(dim).withColumn("customer_cohort", month_text("_signup")).where(
+        F.col("customer_cohort").isNotNull()
     )
-    rows = _completed_dated_facts(dim, fct).where(F.col("_signup").isNotNull())
-    months = (F.year("_ts") * 12 + F.month("_ts")) - (F.year("_signup") * 12 + F.month("_signup"))
+    cohorts = signups.groupBy("customer_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = (F.col("_y") * 12 + F.col("_m")) - (F.year("_signup") * 12 + F.month("_signup"))
     active = (
-        rows.select("customer_id", month_text("_signup").alias("customer_cohort"), months.alias("m"))
-        .where(F.col("m") >= 0)
-        .groupBy("customer_cohort", F.col("m").cast("int").alias("months_since_signup"))
+        _completed_by_customer_month(fct)
+        .join(signups, "customer_id")
+        .select("customer_id", "customer_cohort", months.cast("int").alias("months_since_signup"))
+        .where(F.col("months_since_signup") >= 0)
+        .groupBy("customer_cohort", "months_since_signup")
         .agg(F.count_distinct("customer_id").alias("active_customers"))
     )
     return active.join(cohorts, "customer_cohort").select(
@@ -164,17 +176,22 @@ def cohort_retention(dim: DataFrame, fct: DataFrame) -> DataFrame:
 def customer_rfm(dim: DataFrame, fct: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Recency (days from the last completed order day to ``as_of``), frequency and
     monetary value of completed, dated orders per known customer."""
-    rows = _completed_dated_facts(dim, fct)
-    return rows.groupBy("customer_id").agg(
-        F.max(F.to_date("_ts")).alias("last_order_day"),
-        F.count(F.lit(1)).alias("frequency"),
-        to_money(F.sum(cents("usd_amount"))).alias("monetary_usd"),
-    ).select(
+    per = (
+        _completed_by_customer_month(fct)
+        .groupBy("customer_id")
+        .agg(
+            F.max("_last_day").alias("last_order_day"),
+            F.sum("_orders").cast("bigint").alias("frequency"),
+            F.sum("_cents").alias("_cents"),
+        )
+        .join(dim.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
+    )
+    return per.select(
         "customer_id",
         "last_order_day",
         F.datediff(F.lit(as_of).cast("date"), "last_order_day").cast("int").alias("recency_days"),
         "frequency",
-        "monetary_usd",
+        to_money("_cents").alias("monetary_usd"),
     )
 
 
