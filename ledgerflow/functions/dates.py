@@ -26,6 +26,8 @@ _TIME_PART = r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?(?:Z|[+-][
 _ACCEPTED = "^" + _DATE_PART + _TIME_PART + "$"
 _STRICT_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})"
+_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,13 +37,17 @@ def _col(c: Column | str) -> Column:
 def parse_datetime(c: Column | str) -> Column:
     """Parse text by the cleaning date rule into ``timestamp_ntz``; NULL when invalid.
 
-    One pattern test validates the shape. Only the compact ``YYYYMMDD`` date needs
-    rewriting; ``try_cast`` to ``timestamp_ntz`` ignores a zone suffix and rejects dates
-    that do not exist, such as 2022-02-30.
+    The common shape (a dashed date, optionally with a time and no zone) is cast
+    directly. Other accepted shapes are rewritten first: a compact ``YYYYMMDD`` date gets
+    its dashes and a zone suffix is dropped. ``try_cast`` rejects dates that do not
+    exist, such as 2022-02-30.
     """
     text = strip_whitespace(c)
     dashed = F.when(text.substr(5, 1) == "-", text).otherwise(F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3"))
-    return F.when(text.rlike(_ACCEPTED), dashed.try_cast("timestamp_ntz"))
+    local = F.regexp_replace(dashed, _ZONE_SUFFIX, "")
+    return F.when(text.rlike(_PLAIN), text.try_cast("timestamp_ntz")).when(
+        text.rlike(_ACCEPTED), local.try_cast("timestamp_ntz")
+    )
 
 
 def is_strict_iso_date(c: Column | str) -> Column:

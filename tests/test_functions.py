@@ -70,6 +70,7 @@ def test_parse_datetime_accepts_iso_forms_and_keeps_time(spark):
             "2023-05-01T10:30:15Z",
             "2023-05-01T10:30:15.250+02:00",
             "2023-05-01 00:00:00",
+            "2023-05-01T23:59-05:00",
         ],
     )
     assert got == [
@@ -80,11 +81,13 @@ def test_parse_datetime_accepts_iso_forms_and_keeps_time(spark):
         dt.datetime(2023, 5, 1, 10, 30, 15),
         dt.datetime(2023, 5, 1, 10, 30, 15, 250000),
         dt.datetime(2023, 5, 1),
+        dt.datetime(2023, 5, 1, 23, 59),
     ]
 
 
 def test_parse_datetime_rejects_invalid(spark):
-    bad = ["2022-02-30", "31/12/2022", "2021/07/04", "not-a-date", "TBD", "14.03.2024", "2023-05", "2023-0501", None, ""]
+    bad = ["2022-02-30", "31/12/2022", "2021/07/04", "not-a-date", "TBD", "14.03.2024", "2023-05", "2023-0501",
+           "2023-05-01Z", "2023-05-01t10:00", "20230230", "2023-05-01 25:00", None, ""]
     assert _apply(spark, parse_datetime, bad) == [None] * len(bad)
 
 
