@@ -46,13 +46,30 @@ class KeyedTable:
         fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(marker)
 
-    def read(self) -> DataFrame:
-        """The current rows: the highest version per key, deletions removed."""
+    def read(self, base_batch: int | None = None) -> DataFrame:
+        """The current rows: the highest version per key, deletions removed.
+
+        With ``base_batch``, that batch is a snapshot every later batch outranks: only
+        the later (small) batches are shuffled to find each key's latest change, and the
+        snapshot is anti-joined with the changed keys instead of being shuffled with
+        them.
+        """
         batches = self.spark.read.parquet(self.path)
+        if base_batch is None:
+            return self._latest(batches)
+        changes = self._latest(batches.where(F.col(BATCH) != base_batch), keep_deleted=True)
+        base = batches.where(F.col(BATCH) == base_batch).where(~F.col(DELETED)).select(*self.columns)
+        changed_keys = changes.select(self.key)
+        kept = base.join(changed_keys, base[self.key].eqNullSafe(changed_keys[self.key]), "left_anti")
+        return kept.unionByName(changes.where(~F.col(DELETED)).select(*self.columns))
+
+    def _latest(self, batches: DataFrame, keep_deleted: bool = False) -> DataFrame:
         rank = F.struct(F.col(VERSION), F.col(BATCH))
         latest = batches.groupBy(self.key).agg(
             F.max_by(F.struct(*[c for c in self.columns if c != self.key], DELETED), rank).alias("_row")
         )
-        return latest.where(~F.col(f"_row.{DELETED}")).select(
-            *[F.col(self.key) if c == self.key else F.col(f"_row.{c}").alias(c) for c in self.columns]
+        rows = latest.select(
+            *[F.col(self.key) if c == self.key else F.col(f"_row.{c}").alias(c) for c in self.columns],
+            F.col(f"_row.{DELETED}").alias(DELETED),
         )
+        return rows if keep_deleted else rows.where(~F.col(DELETED)).drop(DELETED)

@@ -8,16 +8,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions import ntz_as_utc, parse_datetime, strip_whitespace, utc_date
-from ledgerflow.functions.money import CENTS_TYPE, cents, to_money
+from ledgerflow.functions.money import CENTS_TYPE, cents
 from ledgerflow.operators.customers import clean_contacts
 from ledgerflow.operators.orders import clean_orders, convert_to_usd, valid_amount
 from ledgerflow.operators.rates import RateBook
 from ledgerflow.plans.profiling import invalid_amount
-from ledgerflow.sources import extract_source
 from ledgerflow.sources.keyed_table import KeyedTable
 from ledgerflow.sources.schemas import (
     CUSTOMER_COLUMNS,
-    DIM_CUSTOMER_COLUMNS,
     FACT_COLUMNS,
     ORDER_COLUMNS,
     struct_of,

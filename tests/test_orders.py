@@ -1,7 +1,6 @@
 """Order cleaning, rate preparation and conversion to US dollars."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.orders import clean_orders, convert_to_usd, convert_usd_asof, filter_invalid_amounts
 from ledgerflow.operators.rates import DuplicateRateError, RateBook, prepare_exchange_rates
