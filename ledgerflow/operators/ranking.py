@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.rates import sized_broadcast
 from ledgerflow.session import cut_lineage
 
 # Distinct values per ranking task, and the most buckets ever used.
@@ -21,10 +22,11 @@ VALUES_PER_BUCKET = 500_000
 MAX_BUCKETS = 4_000
 
 
-def value_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int]:
+def value_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int, int]:
     """Distinct values of ``value`` with ``greater`` (rows with a larger value) and ``n``.
 
-    Also returns the total row count. ``value`` must not be NULL.
+    Also returns the total row count and the number of distinct values. ``value`` must
+    not be NULL.
     """
     counts = cut_lineage(df.groupBy(value).agg(F.count(F.lit(1)).alias("n")))
     stats = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total")).first()
@@ -53,25 +55,27 @@ def value_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int]:
     result = ranked.join(F.broadcast(offsets), "_bucket").select(
         value, "n", (F.col("_offset") + F.col("_inside")).alias("greater")
     )
-    return result, total
+    return result, total, distinct
 
 
 def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     """Add ``out`` = 1 + number of rows of ``df`` whose ``value`` is strictly greater.
 
     ``df`` is materialized once in the checkpoint folder, since both the value counts
-    and the final rows read it. The per-value ranks are joined back on the value;
-    adaptive execution splits the partition of a hot value (for example the many
-    customers worth 0).
+    and the final rows read it. The per-value ranks are joined back on the value:
+    broadcast when the measured number of distinct values is small enough, otherwise a
+    shuffle join in which adaptive execution splits the partition of a hot value (for
+    example the many customers worth 0).
     """
     df = cut_lineage(df)
-    ranks, _ = value_ranks(df, value)
-    return df.join(ranks.select(value, (F.col("greater") + 1).alias(out)), value)
+    ranks, _, distinct = value_ranks(df, value)
+    side = sized_broadcast(ranks.select(value, (F.col("greater") + 1).alias(out)), distinct)
+    return df.join(side, value)
 
 
 def decile_desc(df: DataFrame, value: str, out: str = "decile") -> DataFrame:
     """Add ``out`` = 1 + floor(10 * g / n), g = rows with a strictly greater value."""
     df = cut_lineage(df)
-    ranks, total = value_ranks(df, value)
+    ranks, total, distinct = value_ranks(df, value)
     dec = (F.floor(F.col("greater") * 10 / F.lit(max(total, 1))) + 1).cast("int")
-    return df.join(ranks.select(value, dec.alias(out)), value)
+    return df.join(sized_broadcast(ranks.select(value, dec.alias(out)), distinct), value)
