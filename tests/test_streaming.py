@@ -118,3 +118,19 @@ def test_stream_customer_upsert_equals_the_dimension(spark, tmp_path):
     got = streams.stream_customer_upsert(spark, base, str(tmp_path / "out"), max_files_per_batch=2)
     expected = clean_customers(spark.createDataFrame(CUSTOMER_ROWS, CUSTOMERS))
     assert _rows(got) == _rows(expected)
+
+
+def test_monitors_do_not_depend_on_batch_cuts(spark, tmp_path):
+    one = _setup(spark, tmp_path / "one", [ORDER_ROWS])
+    many = _setup(spark, tmp_path / "many", [[r] for r in reversed(ORDER_ROWS)])
+    for job in (streams.stream_quality_counts, streams.stream_late_orders, streams.stream_orphan_alerts):
+        a = _rows(job(spark, one, str(tmp_path / f"a_{job.__name__}")))
+        b = _rows(job(spark, many, str(tmp_path / f"b_{job.__name__}"), max_files_per_batch=2))
+        assert a == b, job.__name__
+    counts = {r.load_day: r for r in streams.stream_quality_counts(spark, many, str(tmp_path / "c")).collect()}
+    first_day = counts[dt.date(2023, 5, 1)]
+    assert (first_day.row_count, first_day.invalid_amount, first_day.invalid_date) == (2, 0, 0)
+    late = {r.order_id for r in streams.stream_late_orders(spark, many, str(tmp_path / "d")).collect()}
+    assert late == {6}
+    alerts = {r.order_id for r in streams.stream_orphan_alerts(spark, many, str(tmp_path / "e")).collect()}
+    assert alerts == {3}
