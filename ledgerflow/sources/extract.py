@@ -36,14 +36,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large source already splits into many file partitions and is returned as it is;
     a small one stored as a single unsplittable file would otherwise run every
-    expression of its stage in one task, so it is hash-partitioned on all its columns
-    (deterministic on retries, and without the sort a round-robin split needs).
+    expression of its stage in one task, so it is hash-partitioned on its first column,
+    the source's key (deterministic on retries, without the sort a round-robin split
+    needs, and later projections still prune the other columns before the shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    return df.repartition(cores, F.col(f"`{df.columns[0]}`"))
 
 
 def _declare(df: DataFrame, declared: dict) -> DataFrame:
