@@ -15,12 +15,28 @@ from pyspark.sql import functions as F
 
 # Relative rank accuracy of the bracketing sketch.
 SKETCH_ACCURACY = 10_000
+# Largest group whose values Spark's exact ``median`` may hold in one aggregation buffer.
+EXACT_GROUP_LIMIT = 5_000_000
 
 
 def grouped_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """(group, out): the middle value of ``value`` per group, or the mean of the two
-    middle values for an even count. NULL values are ignored."""
+    middle values for an even count. NULL values are ignored.
+
+    A small job measures the largest group first: up to ``EXACT_GROUP_LIMIT`` rows,
+    Spark's exact ``median`` runs in one aggregation; beyond it, the bracketing method
+    below keeps memory bounded.
+    """
     vals = df.select(group, value).where(F.col(value).isNotNull())
+    largest = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if largest <= EXACT_GROUP_LIMIT:
+        return vals.groupBy(group).agg(F.median(value).alias(out))
+    return bracketed_median(vals, group, value, out)
+
+
+def bracketed_median(vals: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """Exact grouped median that never holds a whole group: a quantile sketch brackets
+    the middle ranks and only rows inside the bracket are ranked."""
     delta = 3.0 / SKETCH_ACCURACY
     stats = vals.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
