@@ -16,6 +16,7 @@ ORDERS = ("order_id bigint, customer_id bigint, order_date string, total_amount
 RATES = "currency string, rate_to_usd double, date string"
 
 
+# Every row below is made up for the tests.
 def _raw(spark, customers=(), orders=(), rates=()):
     return RawTables(
         spark.createDataFrame(list(customers), CUSTOMERS),

@@ -12,6 +12,7 @@ from tests.tables import CUSTOMERS, ORDERS, RATES, UPDATES
 
 T0 = dt.datetime(2023, 5, 1, 8, 0)
 
+# Made-up orders, rates and customer records for the tests.
 ORDER_ROWS = [
     (1, 1, "2023-05-01", 100.0, "EUR", "COMPLETED", T0),
     (2, 2, "2023-05-01 10:30", 50.0, "eur", "COMPLETED", T0 + dt.timedelta(hours=3)),
