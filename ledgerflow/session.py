@@ -7,6 +7,7 @@ all executors (HDFS, object storage or a shared mount), never a machine-local fo
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +50,49 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"
 
 
+# Scratch tables written by this process and not yet removed.
+_scratch: set[str] = set()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it
     back, cutting its lineage.
 
     The table survives lost executors, is written in one pass (a reliable RDD
     checkpoint computes its input a second time to write it) and is columnar, so later
-    readers prune columns. The folder is scratch space of the session.
+    readers prune columns. The table is scratch space: ``drop_scratch`` removes it once
+    nothing reads it any more, and what is left goes when the process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/ledgerflow/lineage/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if not _scratch:
+        atexit.register(_drop_all, spark)
+    _scratch.add(path)
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._scratch_path = path
+    return table
+
+
+def drop_scratch(*tables: DataFrame) -> None:
+    """Remove tables that ``cut_lineage`` wrote in this process; others are left alone."""
+    for table in tables:
+        path = table.__dict__.get("_scratch_path")
+        if path in _scratch:
+            _delete(table.sparkSession, path)
+            _scratch.discard(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+
+
+def _drop_all(spark: SparkSession) -> None:
+    for path in list(_scratch):
+        try:
+            _delete(spark, path)
+        except Exception:  # the session may have ended already
+            return
+        _scratch.discard(path)
