@@ -41,3 +41,20 @@ def one_row_each(rows: DataFrame, keys: list[str]) -> DataFrame:
     order = [F.col(f"`{c}`") for c, kind in rows.dtypes if c not in (*keys, "text") and kind in plain]
     window = Window.partitionBy(*keys).orderBy(*(order or [F.col(f"`{keys[0]}`")]))
     return rows.withColumn("_nth", F.row_number().over(window)).where("_nth = 1").drop("_nth")
+
+
+def text_hash() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``chosen`` names by (doc_id, text_hash), columns unchanged.
+
+    NULL ids match NULL. Of rows that repeat with the same id and text, one stays. The texts
+    are shuffled once.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    rows = one_row_each(docs.withColumns({"_hash": text_hash(), "_key": key}), ["_hash", "_key"])
+    names = chosen.select(F.col("text_hash").alias("_h"), key.alias("_k"))
+    kept = rows.join(names, (rows["_hash"] == names["_h"]) & (rows["_key"] == names["_k"]), "left_semi")
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import one_row_each, whole_text
+from ledgerflow.llm.common import keep_rows, text_hash, whole_text
 from ledgerflow.session import cut_lineage, work_dir
 
 # Distinct texts per bucket that the directory aims at, and the most times it doubles.
@@ -56,7 +56,7 @@ class TextIndex:
 
 
 def text_keys(docs: DataFrame) -> dict[str, Column]:
-    return {"text_hash": F.xxhash64(whole_text()), "text_sha256": F.sha2(whole_text(), 256)}
+    return {"text_hash": text_hash(), "text_sha256": F.sha2(whole_text(), 256)}
 
 
 def build_index(docs: DataFrame, capacity: int = BUCKET_TEXTS) -> TextIndex:
@@ -105,15 +105,5 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     The row with the largest ``doc_id`` stays; if its id repeats with the same text, one of
     those rows does.
     """
-    entries = build_index(docs).entries.select(
-        F.col("text_hash").alias("_h"), F.col("text_sha256").alias("_s"), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_k")
-    )
-    keys = text_keys(docs)
-    marked = docs.withColumns(
-        {"_hash": keys["text_hash"], "_sha": keys["text_sha256"], "_key": F.coalesce(F.col("doc_id").cast("string"), F.lit(""))}
-    )
-    rows = one_row_each(marked, ["_hash", "_sha", "_key"])
-    kept = rows.join(
-        entries, (rows["_hash"] == entries["_h"]) & (rows["_sha"] == entries["_s"]) & (rows["_key"] == entries["_k"]), "left_semi"
-    )
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    entries = build_index(docs).entries
+    return keep_rows(docs, entries.select(F.col("keep_id").alias("doc_id"), "text_hash"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, language_id, mixing, quality, url_filter
+from ledgerflow.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, near_dedup, personal_data, quality, url_filter
 from ledgerflow.llm.common import read_table
 
 
@@ -33,3 +33,24 @@ def url_verdicts_at(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_groups_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of equal texts that every document belongs to, and who stays."""
     return exact_dedup.exact_groups(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_classes_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_dedup.near_duplicate_classes(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item."""
+    leaks = decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "start", "words")
+
+
+def repeated_lines_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    return line_dedup.repeated_lines(read_table(spark, base_dir, "documents")).select("doc_id", "lines", "dropped")
+
+
+def personal_data_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    return personal_data.personal_data_report(read_table(spark, base_dir, "documents"))
