@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, near_dedup, personal_data, quality, url_filter
+from ledgerflow.llm import decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, personal_data, quality, url_filter
 from ledgerflow.llm.common import read_table
 
 
@@ -54,3 +54,8 @@ def repeated_lines_at(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal_data.personal_data_report(read_table(spark, base_dir, "documents"))
+
+
+def text_likelihoods_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log-probability of every document under the language model."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"))
