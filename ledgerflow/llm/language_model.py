@@ -29,6 +29,7 @@ SAMPLE_DOCS = 1_000
 SAMPLE_WORDS = 400_000
 # Characters of text whose rarer words one task counts.
 RANGE_CHARS = 32_000_000
+TEXTS_AT_ONCE = 4_000
 _UNSEEN = 0.1
 
 
@@ -91,7 +92,8 @@ def _rows(columns: dict) -> pa.RecordBatch:
 def _score_and_deal(shared, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, next_row = shared.value, TaskContext.get().partitionId() << 36
-        for batch in batches:
+        # Parts of a batch, to keep the arrays of one step small.
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             held = batch["held_out"].to_numpy(zero_copy_only=False)
             ids, figures, rare = [], {"ids": [], "times": [], "n_other": []}, []
             for i, text in enumerate(byte_arrays(batch["text"])):
@@ -104,7 +106,7 @@ def _score_and_deal(shared, ranges: int):
                 others, times = np.unique(hashes[known == gru.OTHER], return_counts=True)
                 figures["n_other"].append(int(times.sum()))
                 # Words of held-out texts are looked up but not counted: their counts are negative.
-                rare.append((others, np.full(len(others), next_row + i), times * (-1 if held[i] else 1)))
+                rare.append((others, np.full(len(others), i, np.int32), times * (-1 if held[i] else 1)))
             if not ids:
                 continue
             rows = np.arange(next_row, next_row + len(ids))
@@ -124,7 +126,7 @@ def _score_and_deal(shared, ranges: int):
                         "range": filled,
                         "row": [int(rows[0])] * len(filled),
                         "words": [words[parts[i]].tobytes() for i in filled],
-                        "owners": [(owners[parts[i]] - rows[0]).astype(np.int32).tobytes() for i in filled],
+                        "owners": [owners[parts[i]].tobytes() for i in filled],
                         "counts": [counts[parts[i]].astype(np.int32).tobytes() for i in filled],
                     }
                 )
@@ -132,29 +134,34 @@ def _score_and_deal(shared, ranges: int):
     return run
 
 
-def _count_range(table: pa.Table) -> pa.Table:
-    """Of the words of one range: each text's sum of log counts and number of known words;
-    row -1 has the range's training words and how many different ones there are."""
+def _whole(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
 
-    def whole(name, kind):
-        return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
 
-    words, counts = whole("words", np.uint64), whole("counts", np.int32)
-    sizes = [len(x.as_py()) // 4 for x in table["owners"]]
-    owners = whole("owners", np.int32) + np.repeat(table["row"].to_numpy(), sizes)
+def _count_range(table: pa.Table) -> pa.Table:
+    """Of the words of one range: sums of log counts and known words for the texts of each
+    batch, one row per batch. Row -1 has the range's different words and all its words."""
+    words, counts, owners = _whole(table, "words", np.uint64), _whole(table, "counts", np.int32), _whole(table, "owners", np.int32)
     _, which = np.unique(words, return_inverse=True)
     seen = np.bincount(which, weights=np.maximum(counts, 0))
-    rows, at = np.unique(owners, return_inverse=True)
     times, found = np.abs(counts), seen[which]
-    logs = np.bincount(at, weights=times * np.log10(found + _UNSEEN))
-    known = np.bincount(at, weights=times * (found > 0))
-    return pa.table(
-        {
-            "row": np.append(rows, -1),
-            "logs": np.append(logs, float(np.count_nonzero(seen))),
-            "known": np.append(known, seen.sum()).astype(np.int64),
-        }
-    )
+    logs, known = times * np.log10(found + _UNSEEN), times * (found > 0)
+    rows = {"row": [-1], "owners": [b""], "logs": [np.array([np.count_nonzero(seen)], float).tobytes()], "known": [np.array([seen.sum()], np.int64).tobytes()]}
+    ends = np.cumsum([len(x.as_py()) // 4 for x in table["owners"]])
+    for row, start, end in zip(table["row"].to_pylist(), np.concatenate(([0], ends[:-1])), ends):
+        texts, at = np.unique(owners[start:end], return_inverse=True)
+        rows["row"].append(row)
+        rows["owners"].append(texts.tobytes())
+        rows["logs"].append(np.bincount(at, weights=logs[start:end]).tobytes())
+        rows["known"].append(np.bincount(at, weights=known[start:end]).astype(np.int64).tobytes())
+    return pa.table(rows)
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The sums of each text of one batch over all ranges."""
+    texts, at = np.unique(_whole(table, "owners", np.int32), return_inverse=True)
+    logs, known = (np.bincount(at, weights=_whole(table, name, kind)) for name, kind in (("logs", np.float64), ("known", np.int64)))
+    return pa.table({"_row": texts + np.int64(table["row"][0].as_py()), "_logs": logs, "_known": known.astype(np.int64)})
 
 
 def _frequent_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,14 +188,16 @@ def score_texts(docs: DataFrame, folds: int = 10, fold: int = 0) -> DataFrame:
     passed = cut_lineage(texts.mapInArrow(_score_and_deal(shared, ranges), _PASS))
     own = passed.where("range is null")
     dealt = passed.where("range is not null").select("range", "row", "words", "owners", "counts")
-    shares = cut_lineage(dealt.groupBy("range").applyInArrow(_count_range, "row long, logs double, known long"))
+    shares = cut_lineage(dealt.groupBy("range").applyInArrow(_count_range, "row long, owners binary, logs binary, known binary"))
 
     frequent = own.where("not held_out").select("ids", "times").mapInArrow(_frequent_counts, "id long, n long").groupBy("id").sum("n")
     seen = np.zeros(gru.WORDS)
     for r in frequent.collect():  # one row for each word of the model
         seen[r[0]] = r[1]
-    others = shares.where("row = -1").agg(F.sum("logs"), F.sum("known")).first()
-    other_types, other_tokens = others[0] or 0.0, others[1] or 0
+    other_types, other_tokens = 0.0, 0
+    for r in shares.where("row = -1").select("logs", "known").toLocalIterator():  # one row per range
+        other_types += float(np.frombuffer(r.logs, float)[0])
+        other_tokens += int(np.frombuffer(r.known, np.int64)[0])
     tokens = int(seen.sum()) + other_tokens
     types = np.count_nonzero(seen) + other_types
     whole = float(np.log10(tokens + _UNSEEN * (types + 1)))
@@ -203,7 +212,7 @@ def score_texts(docs: DataFrame, folds: int = 10, fold: int = 0) -> DataFrame:
             known.append(int(t @ (seen[i] > 0)))
         return pa.StructArray.from_arrays([pa.array(logs, pa.float64()), pa.array(known, pa.int64())], ["logs", "known"])
 
-    sums = shares.where("row >= 0").groupBy(F.col("row").alias("_row")).agg(F.sum("logs").alias("_logs"), F.sum("known").alias("_known"))
+    sums = shares.where("row >= 0").groupBy("row").applyInArrow(_add_up, "_row long, _logs double, _known long")
     scored = own.select("row", "doc_id", "held_out", "n_tokens", "n_other", "model", frequent_part("ids", "times").alias("_part"))
     joined = scored.join(sums, scored["row"] == sums["_row"], "left")
     logs = F.coalesce("_logs", F.lit(0.0))
