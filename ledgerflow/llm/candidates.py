@@ -18,7 +18,8 @@ from ledgerflow.llm.common import unit_hash
 from ledgerflow.operators.graph import components_of_edges
 from ledgerflow.session import cut_lineage, drop_scratch
 
-ROUNDS = 2
+# Further rounds, and the partners that each member of a group meets in them.
+ROUNDS, PARTNERS = 2, 2
 
 
 def shared_bands(sketches: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
         sizes = found.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("_size"))
         sized = found.join(sizes, found["component"] == sizes["_c"]).select("node", "_size")
         placed = members.join(sized, members["item"] == sized["node"], "left").select("item", "band", F.coalesce("_size", F.lit(1)).alias("size"))
-        partners = [F.min_by("item", F.col("size") + unit_hash("item", 10 * turn + i)) for i in range(4)]
+        partners = [F.min_by("item", F.col("size") + unit_hash("item", PARTNERS * turn + i)) for i in range(PARTNERS)]
         more = cut_lineage(confirm(_apart(_meet(placed, partners), found)))
         if more.isEmpty():
             break
