@@ -31,13 +31,16 @@ def _words(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` (with ``words``) once per window and mask: adds ``at``, ``seed``."""
-    windows = texts.where(F.size("words") >= SPAN).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)))
-    seeds = [
-        F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + i) for i, used in enumerate(mask) if used == "1"])
-        for n, mask in enumerate(MASKS)
-    ]
-    return windows.withColumn("seed", F.explode(F.array(*seeds)))
+    """``at`` and ``seed`` for each window and mask, in place of the ``words`` of ``texts``."""
+
+    def of_window(at: Column) -> Column:
+        used = [[F.get("words", at + i) for i, kept in enumerate(mask) if kept == "1"] for mask in MASKS]
+        return F.array(*[F.struct(at.alias("at"), F.xxhash64(F.lit(n), *words).alias("seed")) for n, words in enumerate(used)])
+
+    # Only numbers leave this step: a long text's words are not repeated for each window.
+    windows = F.transform(F.sequence(F.lit(0), F.size("words") - SPAN), of_window)
+    others = [c for c in texts.columns if c != "words"]
+    return texts.where(F.size("words") >= SPAN).select(*others, F.inline(F.flatten(windows)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -49,15 +52,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     those shorter than ten are too short to tell from chance and are not looked for.
     """
     items = benchmark.select("item_id", _words(whole_text()).alias("words")).where("item_id is not null").distinct()
-    known = _seeds(items).select(F.col("seed").alias("_seed"), "item_id", F.col("at").alias("_at"), F.col("words").alias("_item"))
-    known = known.dropDuplicates(["_seed", "item_id", "_at"])
+    known = _seeds(items.withColumn("_item", F.col("words"))).withColumnsRenamed({"seed": "_seed", "at": "_at"})
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    seeds = _seeds(docs.select("doc_id", text_hash().alias("text_hash"), _words(whole_text()).alias("words")))
+    texts = docs.select("doc_id", text_hash().alias("text_hash"), _words(whole_text()).alias("words"))
     start = F.col("at") - F.col("_at")
     # The document's words in place of the item's, NULL where the document has none.
-    aligned = F.transform("_item", lambda w, i: F.coalesce(F.when(start + i >= 0, F.get("words", start + i)) == w, F.lit(False)).cast("int"))
-    hits = seeds.join(known, F.col("seed") == F.col("_seed")).select("doc_id", "text_hash", "item_id", start.alias("start"), aligned.alias("equal"), "_at")
+    aligned = F.transform("_item", lambda w, i: F.coalesce(F.when(F.col("start") + i >= 0, F.get("words", F.col("start") + i)) == w, F.lit(False)).cast("int"))
+    met = _seeds(texts).join(known, F.col("seed") == F.col("_seed"))
+    met = met.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id", start.alias("start"), "_at", "_item").distinct()
+    # The few texts with a hit are read again for their words.
+    both = texts.join(met, texts["doc_id"].eqNullSafe(met["_id"]) & (texts["text_hash"] == met["_hash"]))
+    hits = both.select("doc_id", "text_hash", "item_id", "start", "_at", aligned.alias("equal"))
     length = F.least(F.size("equal"), F.lit(STRETCH))
     first = F.greatest(F.col("_at") + SPAN - length, F.lit(0))
     last = F.least(F.col("_at"), F.size("equal") - length)
