@@ -23,11 +23,11 @@ from ledgerflow.functions.text import strip_whitespace
 
 _DATE_PART = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
 _TIME_PART = r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?"
-_ACCEPTED = "^" + _DATE_PART + _TIME_PART + "$"
-_STRICT_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ACCEPTED = "^" + _DATE_PART + _TIME_PART + r"\z"
+_STRICT_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})"
-_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
-_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?$"
+_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
+_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,8 +71,14 @@ def month_text(ts: Column | str) -> Column:
 
 
 def ntz_epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, read as UTC.
+
+    Days and the time of day are counted apart: neither knows a session time zone, so no
+    hour is lost where that zone changes its clocks.
+    """
+    ts = _col(ts)
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def ntz_as_utc(ts: Column | str) -> Column:

@@ -62,7 +62,7 @@ def table_path(base_dir: str, table: str) -> str:
 
 
 def extract_source(
-    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", spread_small: bool = True
+    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", spread_small: bool = False
 ) -> DataFrame:
     """Read the source called ``name`` ('customers', 'orders' or 'rates') from ``base_dir``.
 
@@ -82,7 +82,7 @@ def read_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the order change feed: order columns plus ``loaded_at`` and ``change_seq``."""
     df = spark.read.parquet(table_path(base_dir, "order_updates"))
     require_columns(df, [*ORDER_COLUMNS, "loaded_at", "change_seq"], "order_updates")
-    return spread(_declare(df, ORDER_COLUMNS))
+    return _declare(df, ORDER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class RawTables:
     rates: DataFrame
 
 
-def load_raw_tables(spark: SparkSession, base_dir: str, spread_small: bool = True) -> RawTables:
+def load_raw_tables(spark: SparkSession, base_dir: str, spread_small: bool = False) -> RawTables:
     """The three raw sources of the order load."""
     return RawTables(
         customers=extract_source(spark, base_dir, "customers", spread_small=spread_small),

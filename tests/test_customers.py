@@ -42,20 +42,16 @@ def test_input_is_not_modified(spark):
     assert df.count() == 2
 
 
-def test_clean_customers_combines_rules(spark):
-    df = spark.createDataFrame(
-        [
-            (2, "Bob", None, None, "2023-02-20", 0),
-            (2, "Bob", "bob@example.com", "555-987-6543", "2023-09-15", 1),
-            (8, "Hana", None, None, "2023-07-01", 2),
-        ],
-        SCHEMA,
-    )
-    rows = {r.customer_id: r for r in clean_customers(df).collect()}
-    assert set(rows) == {2, 8}
-    assert rows[2].email == "bob@example.com" and rows[2].phone == "5559876543"
-    assert rows[8].email == "unknown@domain.com" and rows[8].phone is None
-    assert "source_seq" not in clean_customers(df).columns
+def test_clean_customers_picks_the_record_first_and_then_cleans_it(spark):
+    # Made-up records: three versions of one customer, whose latest has no e-mail address.
+    versions = [
+        (70, "Ada L.", "ada@old.example", "1", "2030-05-05", 4),
+        (70, "Ada Lund", " ", "x 22-33", "2031-01-31", 5),
+        (70, "A. Lund", "ada@undated.example", "3", "someday", 6),
+    ]
+    cleaned = clean_customers(spark.createDataFrame(versions, SCHEMA))
+    assert [(r.full_name, r.email, r.phone) for r in cleaned.collect()] == [("Ada Lund", "unknown@domain.com", "2233")]
+    assert "source_seq" not in cleaned.columns
 
 
 def test_newer_record_keeps_its_own_gaps(spark):

@@ -1,4 +1,7 @@
-"""Order cleaning, rate preparation and conversion to US dollars."""
+"""Order cleaning and conversion, against the pricing rule written out in plain Python."""
+
+import itertools
+import math
 
 import pytest
 
@@ -7,140 +10,64 @@ from ledgerflow.operators.rates import DuplicateRateError, RateBook, prepare_exc
 
 ORDERS = "order_id bigint, customer_id bigint, order_date string, total_amount double, currency string, status string"
 RATES = "currency string, rate_to_usd double, date string"
-BASE_RATES = [("EUR", 1.10, "2023-05-01"), ("JPY", 0.0070, "2023-05-01"), ("GBP", 1.25, "2023-05-01")]
-
-
-def _convert(spark, orders, rates=BASE_RATES):
-    o = spark.createDataFrame(orders, ORDERS)
-    book = RateBook.from_raw(spark.createDataFrame(rates, RATES))
-    return {r.order_id: r for r in convert_to_usd(o, book).collect()}
-
-
-def _one(spark, date, amount, currency, rates=BASE_RATES):
-    return _convert(spark, [(1, 1, date, amount, currency, "COMPLETED")], rates)[1]
-
-
-def test_exact_rate(spark):
-    r = _one(spark, "2023-05-01", 200.0, "EUR")
-    assert (r.usd_amount, r.exchange_rate, r.fx_rate_source) == (220.0, 1.10, "exact")
 
+# Made-up rates for the tests.
+PRICES = {("CHF", "2031-03-10"): 1.5, ("CAD", "2031-03-10"): 0.75, ("CHF", "2031-03-14"): 2.0}
+DAYS = ["2031-03-09", "2031-03-10", "2031-03-12", "2031-03-14", "2031-03-20", "20310310", "2031-03-10T08:15:00", "soon", None]
+CURRENCIES = ["CHF", "\tchf ", "CAD", "USD", "usd", "QQQ", "", None]
+AMOUNTS = [64.0, 0.5, 0.0, -3.0, math.nan, None]
 
-def test_rate_direction(spark):
-    assert _one(spark, "2023-05-01", 10000.0, "JPY").usd_amount == 70.0
 
+def _book(spark, extra=()):
+    return RateBook.from_raw(spark.createDataFrame([(c, p, d) for (c, d), p in PRICES.items()] + list(extra), RATES))
 
-def test_usd_is_native_even_with_a_usd_rate(spark):
-    r = _one(spark, "2023-05-01", 150.0, "USD", BASE_RATES + [("USD", 2.0, "2023-05-01")])
-    assert (r.usd_amount, r.fx_rate_source) == (150.0, "native_usd")
 
+@pytest.fixture(scope="module")
+def grid(spark):
+    rows = [(i, i % 7, *row, "NEW") for i, row in enumerate(itertools.product(DAYS, AMOUNTS, CURRENCIES))]
+    return rows, spark.createDataFrame(rows, ORDERS)
 
-def test_null_currency_is_assumed_and_stays_null(spark):
-    r = _one(spark, "2023-05-01", 120.0, None)
-    assert (r.usd_amount, r.fx_rate_source, r.currency) == (120.0, "assumed_usd", None)
 
+def _priced(day, currency, latest):
+    """(label, rate) of an order; ``latest`` allows an earlier day's rate."""
+    code = (currency or "").strip().upper()
+    if code == "USD":
+        return "native_usd", 1.0
+    day = {"20310310": "2031-03-10"}.get(day, day) or ""
+    if (code, day) in PRICES:
+        return "exact", PRICES[code, day]
+    earlier = [d for c, d in PRICES if c == code and d <= day and day[:1] == "2"]
+    return ("prior", PRICES[code, max(earlier)]) if latest and earlier else ("assumed_usd", 1.0)
 
-def test_missing_rate_is_assumed(spark):
-    r = _one(spark, "2023-05-07", 89.0, "EUR")
-    assert (r.usd_amount, r.exchange_rate, r.fx_rate_source) == (89.0, 1.0, "assumed_usd")
 
+@pytest.mark.parametrize("convert, latest", [(convert_to_usd, False), (convert_usd_asof, True)])
+def test_every_order_is_priced_by_the_rule(spark, grid, convert, latest):
+    rows, orders = grid
+    got = {r.order_id: r for r in convert(filter_invalid_amounts(orders), _book(spark)).collect()}
+    sold = [r for r in rows if r[3] is not None and r[3] > 0]
+    assert sorted(got) == [r[0] for r in sold]
+    for key, _, day, amount, currency, _ in sold:
+        label, rate = _priced(day, currency, latest)
+        assert (got[key].fx_rate_source, got[key].exchange_rate, got[key].usd_amount) == (label, rate, round(amount * rate * 100) / 100), (day, currency)
 
-def test_currency_is_normalized(spark):
-    r = _one(spark, "2023-05-01", 100.0, " eur")
-    assert (r.usd_amount, r.currency, r.fx_rate_source) == (110.0, "EUR", "exact")
 
+def test_cleaning_keeps_every_valid_order_once(spark, grid):
+    rows, orders = grid
+    kept = [r.order_id for r in clean_orders(orders, _book(spark)).collect()]
+    assert sorted(kept) == [r[0] for r in rows if r[3] is not None and r[3] > 0]
 
-def test_null_keys_never_match(spark):
-    r = _one(spark, None, 50.0, "EUR", BASE_RATES + [("EUR", 99.0, None)])
-    assert (r.usd_amount, r.fx_rate_source) == (50.0, "assumed_usd")
 
-
-def test_time_of_day_misses_the_midnight_rate(spark):
-    assert _one(spark, "2023-05-01 10:30:00", 10.0, "EUR").fx_rate_source == "assumed_usd"
-
-
-def test_each_order_appears_once(spark):
-    got = _convert(
-        spark,
-        [(1, 1, "2023-05-01", 10.0, "USD", "COMPLETED"), (2, 1, "2023-05-01", 10.0, "EUR", "COMPLETED"),
-         (3, 1, "2023-05-02", 10.0, "EUR", "COMPLETED")],
-    )
-    assert sorted(got) == [1, 2, 3]
+def test_two_valid_rates_for_one_day_stop_the_load(spark):
+    with pytest.raises(DuplicateRateError):
+        _book(spark, [(" cad", 0.8, "20310310")])
 
 
-def test_duplicate_rate_raises(spark):
-    with pytest.raises(DuplicateRateError):
-        _one(spark, "2023-05-01", 200.0, "EUR", BASE_RATES + [("EUR", 1.20, "2023-05-01")])
+def test_rates_without_a_value_do_not_count(spark):
+    placeholders = [("CAD", value, "2031-03-10") for value in (0.0, -1.0, math.nan, None)]
+    raw = spark.createDataFrame(placeholders + [("CAD", 0.75, "2031-03-10")], RATES)
+    assert [r.rate_to_usd for r in prepare_exchange_rates(raw).collect()] == [0.75]
 
 
-def test_duplicates_after_normalizing_or_unused_raise(spark):
-    with pytest.raises(DuplicateRateError):
-        RateBook.from_raw(spark.createDataFrame([("chf", 1.0, "2020-01-01"), (" CHF", 1.0, "2020-01-01 00:00:00")], RATES))
-
-
-def test_placeholder_duplicate_with_zero_rate_is_fine(spark):
-    r = _one(spark, "2023-05-01", 200.0, "EUR", BASE_RATES + [("EUR", 0.0, "2023-05-01"), ("EUR", None, "2023-05-01")])
-    assert r.usd_amount == 220.0
-
-
-def test_nan_amount_and_rate_are_dropped(spark):
-    rates = spark.createDataFrame([("EUR", float("nan"), "2023-05-01"), ("GBP", 1.2, "2023-05-01")], RATES)
-    assert [r.currency for r in prepare_exchange_rates(rates).collect()] == ["GBP"]
-    o = spark.createDataFrame([(1, 1, "2023-05-01", float("nan"), "USD", "COMPLETED")], ORDERS)
-    assert filter_invalid_amounts(o).count() == 0
-
-
-def test_filter_invalid_amounts(spark):
-    o = spark.createDataFrame(
-        [(i, 1, "2023-05-01", a, "USD", "COMPLETED") for i, a in enumerate([150.0, -50.0, 0.0, None, 0.01])], ORDERS
-    )
-    assert sorted(r.total_amount for r in filter_invalid_amounts(o).collect()) == [0.01, 150.0]
-
-
-def test_clean_orders_keeps_orphans_and_statuses(spark):
-    o = spark.createDataFrame(
-        [(1, 1, "2023-05-01", 200.0, "EUR", "COMPLETED"), (2, 1, "2023-05-01", -50.0, "USD", "SYSTEM_ERROR"),
-         (3, 99, "2023-05-01", 10.0, "USD", "COMPLETED"), (4, 2, "2023-05-01", 10.0, "USD", "CANCELLED")],
-        ORDERS,
-    )
-    book = RateBook.from_raw(spark.createDataFrame(BASE_RATES, RATES))
-    got = {r.order_id: r for r in clean_orders(o, book).collect()}
-    assert sorted(got) == [1, 3, 4] and got[1].usd_amount == 220.0
-
-
-def test_asof_takes_latest_prior_rate(spark):
-    rates = [("EUR", 1.10, "2023-05-01"), ("EUR", 1.20, "2023-05-03"), ("EUR", 1.30, "2023-05-05 12:00")]
-    o = spark.createDataFrame(
-        [
-            (1, 1, "2023-05-01", 100.0, "EUR", "C"),
-            (2, 1, "2023-05-02 09:00", 100.0, "EUR", "C"),
-            (3, 1, "2023-05-05 11:00", 100.0, "EUR", "C"),
-            (4, 1, "2023-05-05 12:00", 100.0, "EUR", "C"),
-            (5, 1, "2024-01-01", 100.0, "EUR", "C"),
-            (6, 1, "2023-04-30", 100.0, "EUR", "C"),
-            (7, 1, "2023-05-02", 100.0, "USD", "C"),
-            (8, 1, "bad", 100.0, "EUR", "C"),
-            (9, 1, "2023-05-02", 100.0, "XXX", "C"),
-        ],
-        ORDERS,
-    )
-    book = RateBook.from_raw(spark.createDataFrame(rates, RATES))
-    got = {r.order_id: (r.fx_rate_source, r.exchange_rate, r.usd_amount) for r in convert_usd_asof(o, book).collect()}
-    assert got == {
-        1: ("exact", 1.10, 110.0),
-        2: ("prior", 1.10, 110.0),
-        3: ("prior", 1.20, 120.0),
-        4: ("exact", 1.30, 130.0),
-        5: ("prior", 1.30, 130.0),
-        6: ("assumed_usd", 1.0, 100.0),
-        7: ("native_usd", 1.0, 100.0),
-        8: ("assumed_usd", 1.0, 100.0),
-        9: ("assumed_usd", 1.0, 100.0),
-    }
-
-
-def test_plan_broadcasts_rates_and_uses_no_python(spark):
-    o = spark.createDataFrame([(1, 1, "2023-05-01", 200.0, "EUR", "COMPLETED")], ORDERS)
-    book = RateBook.from_raw(spark.createDataFrame(BASE_RATES, RATES))
-    plan = clean_orders(o, book)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+def test_plan_stays_out_of_python(spark, grid):
+    plan = clean_orders(grid[1], _book(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Python" not in plan
