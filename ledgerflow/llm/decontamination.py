@@ -38,9 +38,10 @@ def _seeds(texts: DataFrame) -> DataFrame:
         return F.array(*[F.struct(at.alias("at"), F.xxhash64(F.lit(n), *words).alias("seed")) for n, words in enumerate(used)])
 
     # Only numbers leave this step: a long text's words are not repeated for each window.
-    windows = F.transform(F.sequence(F.lit(0), F.size("words") - SPAN), of_window)
+    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.greatest(F.size("words") - SPAN, F.lit(0))))
+    windows = F.transform(starts, of_window)
     others = [c for c in texts.columns if c != "words"]
-    return texts.where(F.size("words") >= SPAN).select(*others, F.inline(F.flatten(windows)))
+    return texts.select(*others, F.inline(F.flatten(windows)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -62,9 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = _seeds(texts).join(known, F.col("seed") == F.col("_seed"))
     met = met.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id", start.alias("start"), "_at", "_item").distinct()
     # The few texts with a hit are read again for their words.
-    whole = docs.select("doc_id", text_hash().alias("text_hash"), whole_text().alias("text"))
-    both = whole.join(met, whole["doc_id"].eqNullSafe(met["_id"]) & (whole["text_hash"] == met["_hash"]))
-    hits = both.withColumn("words", _words(F.col("text"))).select("doc_id", "text_hash", "item_id", "start", "_at", aligned.alias("equal"))
+    both = texts.join(met, texts["doc_id"].eqNullSafe(met["_id"]) & (texts["text_hash"] == met["_hash"]))
+    hits = both.select("doc_id", "text_hash", "item_id", "start", "_at", aligned.alias("equal"))
     length = F.least(F.size("equal"), F.lit(STRETCH))
     first = F.greatest(F.col("_at") + SPAN - length, F.lit(0))
     last = F.least(F.col("_at"), F.size("equal") - length)
