@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import UNKNOWN_EMAIL
+from ledgerflow.operators.orders import filter_invalid_amounts
 from ledgerflow.operators.rates import duplicate_rate_keys, prepare_exchange_rates
 from ledgerflow.plans.star import Star, star_at
 from ledgerflow.sources import load_raw_tables
@@ -24,14 +25,32 @@ def _one_row_join(*frames: DataFrame) -> DataFrame:
     return out.drop("_one")
 
 
+def customer_audit(raw: DataFrame, dim: DataFrame) -> DataFrame:
+    """One-row summary of what customer cleaning changed."""
+    row = _one_row_join(
+        raw.agg(F.count(F.lit(1)).alias("raw_customer_rows")),
+        dim.agg(
+            F.count(F.lit(1)).alias("unique_customers"),
+            F.count_if(F.col("email") == UNKNOWN_EMAIL).alias("placeholder_emails"),
+            F.count_if(F.col("phone").isNull()).alias("missing_phones"),
+        ),
+    )
+    removed = (F.col("raw_customer_rows") - F.col("unique_customers")).alias("duplicates_removed")
+    return row.select("raw_customer_rows", "unique_customers", removed, "placeholder_emails", "missing_phones")
+
+
+def order_audit(raw: DataFrame) -> DataFrame:
+    """One-row summary of the orders that the amount rule removes; needs no rates."""
+    row = _one_row_join(
+        raw.agg(F.count(F.lit(1)).alias("raw_order_rows")),
+        filter_invalid_amounts(raw).agg(F.count(F.lit(1)).alias("valid_orders")),
+    )
+    return row.select("raw_order_rows", "valid_orders", (F.col("raw_order_rows") - F.col("valid_orders")).alias("removed_orders"))
+
+
 def load_audit(star: Star) -> DataFrame:
     """One-row summary of what cleaning changed."""
-    raw_c = star.raw.customers.agg(F.count(F.lit(1)).alias("raw_customer_rows"))
-    dim = star.dim.agg(
-        F.count(F.lit(1)).alias("unique_customers"),
-        F.count_if(F.col("email") == UNKNOWN_EMAIL).alias("placeholder_emails"),
-        F.count_if(F.col("phone").isNull()).alias("missing_phones"),
-    )
+    customers = customer_audit(star.raw.customers, star.dim)
     raw_o = star.raw.orders.agg(F.count(F.lit(1)).alias("raw_order_rows"))
     src = F.col("fx_rate_source")
     fct = star.fct.agg(
@@ -41,11 +60,11 @@ def load_audit(star: Star) -> DataFrame:
         F.count_if(src == FX_ASSUMED_USD).alias("assumed_usd_orders"),
         F.count_if((src == FX_ASSUMED_USD) & F.col("currency").isNotNull()).alias("assumed_with_currency"),
     )
-    row = _one_row_join(raw_c, dim, raw_o, fct)
+    row = _one_row_join(customers, raw_o, fct)
     return row.select(
         F.col("raw_customer_rows").cast("bigint"),
         F.col("unique_customers").cast("bigint"),
-        (F.col("raw_customer_rows") - F.col("unique_customers")).cast("bigint").alias("duplicates_removed"),
+        F.col("duplicates_removed").cast("bigint"),
         F.col("placeholder_emails").cast("bigint"),
         F.col("missing_phones").cast("bigint"),
         F.col("raw_order_rows").cast("bigint"),

@@ -18,7 +18,7 @@ from ledgerflow.functions import (
 from ledgerflow.operators.customers import clean_customers, deduplicate_customers
 from ledgerflow.operators.orders import convert_to_usd, filter_invalid_amounts
 from ledgerflow.operators.rates import RateBook
-from ledgerflow.plans.audits import load_audit, orphan_audit
+from ledgerflow.plans.audits import customer_audit, orphan_audit, order_audit
 from ledgerflow.plans.clv import clv_report, customer_cohort
 from ledgerflow.plans.jobs import csv_fallback_export, etl_job
 from ledgerflow.plans.star import star_at
@@ -134,14 +134,13 @@ def enforce_unique_key_at(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_customers_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: raw customer rows, unique customers, duplicates removed, placeholder
     emails and missing phones."""
-    return load_audit(star_at(spark, base_dir)).select(
-        "raw_customer_rows", "unique_customers", "duplicates_removed", "placeholder_emails", "missing_phones"
-    )
+    raw = extract_source(spark, base_dir, "customers")
+    return customer_audit(raw, clean_customers(raw))
 
 
 def audit_orders_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: raw, valid and removed orders."""
-    return load_audit(star_at(spark, base_dir)).select("raw_order_rows", "valid_orders", "removed_orders")
+    return order_audit(extract_source(spark, base_dir, "orders"))
 
 
 def audit_fx_sources_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerflow.plans.jobs import csv_fallback_export, etl_job
+from ledgerflow.sources import sinks
 from ledgerflow.sources.schemas import CUSTOMER_COLUMNS, struct_of
 from ledgerflow.sources.sinks import DuplicateKeyError, assert_unique_key, read_csv, write_csv, write_with_csv_fallback
 from tests.tables import write_tables
@@ -70,3 +71,20 @@ def test_etl_rerun_and_failure_leave_tables_intact(spark, tmp_path):
         etl_job(spark, bad, out)
     assert sorted(map(tuple, spark.read.parquet(out + "/dim_customers").collect()), key=repr) == dim1
     assert sorted(map(tuple, spark.read.parquet(out + "/fct_orders").collect()), key=repr) == fct1
+
+
+def test_audits_are_kept_when_the_table_store_fails(spark, data_dir, tmp_path, monkeypatch):
+    base = f"{data_dir}/sf0.001"
+    etl_job(spark, base, str(tmp_path / "stored"))
+    write = sinks.write_counted
+
+    def csv_only(df, path, fmt="parquet", **options):
+        if fmt != "csv":
+            raise OSError("the table store refuses writes")
+        return write(df, path, fmt, **options)
+
+    monkeypatch.setattr(sinks, "write_counted", csv_only)
+    etl_job(spark, base, str(tmp_path / "exported"))
+    stored = spark.read.parquet(str(tmp_path / "stored" / "_audit"))
+    exported = read_csv(spark, str(tmp_path / "exported" / "_audit_csv"), stored.schema)
+    assert exported.collect() == stored.collect()
