@@ -1,7 +1,7 @@
 """Approximate reports for large order volumes, and stratified sampling.
 
 Each one reads the data once with bounded memory per task: HyperLogLog++ for distinct
-counts, quantile sketches for percentiles and Misra-Gries summaries for heavy hitters.
+counts, quantile sketches for percentiles and a frequent-items sketch for heavy hitters.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import month_text, parse_datetime
 from ledgerflow.operators.sampling import sample_by_stratum
-from ledgerflow.operators.sketches import frequent_items
 from ledgerflow.plans.star import star_at
 from ledgerflow.sources import extract_source
 
@@ -19,6 +18,8 @@ from ledgerflow.sources import extract_source
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: errors of about 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 10_000
+# Customers that the frequent-items sketch keeps count of.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_customers_by_month(fct: DataFrame) -> DataFrame:
@@ -44,17 +45,19 @@ def approx_amount_quantiles(fct: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_customers(fct: DataFrame, support: float = 0.01, floor: float = 0.005, error: float = 0.0005) -> DataFrame:
+def approx_top_customers(fct: DataFrame, support: float = 0.01, floor: float = 0.005) -> DataFrame:
     """Customers holding a large share of the facts with a non-NULL customer id.
 
     Every customer with at least ``support`` of them is reported and none with less
-    than ``floor``; counts are estimated within ``error`` of the total. The cut-off sits
-    between the two shares, so that the estimation error cannot cross either.
+    than ``floor``. The cut-off is halfway between the two shares, so that the error of
+    the sketch, about 3.5 / ``TRACKED_ITEMS`` of all facts, cannot cross either.
     """
-    items, total = frequent_items(fct.select("customer_id"), "customer_id", error)
-    cut = (support - error + floor) / 2
-    return items.join(F.broadcast(total), how="inner").where(F.col("approx_count") >= F.lit(cut) * F.col("total")).select(
-        F.col("item").alias("customer_id"), F.col("approx_count").cast("double").alias("approx_orders")
+    cut = (support + floor) / 2
+    most = int(1 / floor)  # no more customers than this can reach the floor
+    known = fct.where(F.col("customer_id").isNotNull())
+    sketch = known.agg(F.expr(f"approx_top_k(customer_id, {most}, {TRACKED_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_total"))
+    return sketch.select("_total", F.inline("_top")).where(F.col("count") >= F.lit(cut) * F.col("_total")).select(
+        F.col("item").alias("customer_id"), F.col("count").cast("double").alias("approx_orders")
     )
 
 
