@@ -18,6 +18,8 @@ from ledgerflow.llm.common import text_hash, whole_text
 MASKS = ("1110010111", "1101101011", "1011110101")
 SPAN = 10
 STRETCH = 13
+# Windows of a text that are laid out at once.
+BLOCK = 10_000
 # Words of a stretch that may be replaced.
 REPLACED = 2
 # Benchmark seeds up to this number are sent to every task; more are joined by shuffle.
@@ -32,15 +34,17 @@ def _words(text: Column) -> Column:
 
 def _seeds(texts: DataFrame) -> DataFrame:
     """``at`` and ``seed`` for each window and mask, in place of the ``words`` of ``texts``."""
-
-    def of_window(at: Column) -> Column:
-        used = [[F.get("words", at + i) for i, kept in enumerate(mask) if kept == "1"] for mask in MASKS]
-        return F.array(*[F.struct(at.alias("at"), F.xxhash64(F.lit(n), *words).alias("seed")) for n, words in enumerate(used)])
-
-    # Only numbers leave this step: a long text's words are not repeated for each window.
-    windows = F.transform(F.sequence(F.lit(0), F.size("words") - SPAN), of_window)
     others = [c for c in texts.columns if c != "words"]
-    return texts.where(F.size("words") >= SPAN).select(*others, F.inline(F.flatten(windows)))
+    # Blocks overlap by all but one word of a window, so no window is lost between them.
+    starts = F.sequence(F.lit(1), F.size("words") - SPAN + 1, F.lit(BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("words", start, BLOCK + SPAN - 1))
+    blocks = texts.where(F.size("words") >= SPAN).select(*others, F.posexplode(blocks).alias("_block", "_words"))
+    # The block beside itself, each time one word later: one row holds the words of a window.
+    later = [F.slice("_words", i + 1, F.size("_words") - SPAN + 1).alias(f"w{i}") for i in range(SPAN)]
+    windows = blocks.select(*others, "_block", F.posexplode(F.arrays_zip(*later)).alias("_at", "_w"))
+    masked = [[f"_w.w{i}" for i, kept in enumerate(mask) if kept == "1"] for mask in MASKS]
+    seeds = F.array(*[F.xxhash64(F.lit(n), *words) for n, words in enumerate(masked)])
+    return windows.select(*others, (F.col("_block") * BLOCK + F.col("_at")).alias("at"), F.explode(seeds).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
