@@ -143,4 +143,5 @@ def test_segments_are_ranked_by_value(star):
 def test_forecast_beats_repeating_last_year_on_held_out_period(star):
     r = models.forecast_backtest(star.dim, star.fct).first()
     assert r.customers > 100
-    assert r.model_mae <= r.naive_mae
+    assert r.model_rmse < r.naive_rmse
+    assert 0.5 < r.predicted_total / r.actual_total < 2
