@@ -1,26 +1,25 @@
 """Candidate pairs from shared bands, and the links that a comparison confirms.
 
 Items (texts, lines) that share a band form a group. To keep the pairs linear in its
-members, each of them meets a few partners only, first the most typical member: the one
-that shares many large groups, as the original of many edited copies does. Members that
-this leaves in different components then meet members of the group's smallest components,
-drawn anew in each round, so that what stands alone is compared with everything around it.
+members, each of them first meets only the most typical one: the member that shares many
+large groups, as the original of many edited copies does. This joins most of what belongs
+together.
+
+Where a group still has several components, an exact search follows. Similar items have
+one of their rarest elements in common, so items of different components meet by these, and
+no similar pair of them is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import unit_hash
 from ledgerflow.operators.graph import components_of_edges
 from ledgerflow.session import cut_lineage, drop_scratch
 
-# Further rounds, and the partners that each member of a group meets in them.
-ROUNDS, PARTNERS = 2, 2
-
 
 def shared_bands(sketches: DataFrame) -> DataFrame:
     """(item, band, count) for the rows of ``sketches`` (item, band) whose band several items share."""
@@ -31,39 +30,61 @@ def shared_bands(sketches: DataFrame) -> DataFrame:
     return members
 
 
-def _meet(members: DataFrame, partners: list[Column]) -> DataFrame:
-    """Distinct pairs (a, b) of each member with the partners of its band."""
-    named = members.groupBy(F.col("band").alias("_band")).agg(*[p.alias(f"_{i}") for i, p in enumerate(partners)])
-    named = cut_lineage(named.select("_band", F.array_distinct(F.array(*[f"_{i}" for i in range(len(partners))])).alias("_with")))
-    met = members.join(named, members["band"] == named["_band"]).select("item", F.explode("_with").alias("_other"))
-    return met.where("item <> _other").select(F.least("item", "_other").alias("a"), F.greatest("item", "_other").alias("b")).distinct()
+def _meet_most_typical(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of each member with the most typical one of its band."""
+    fame = members.groupBy(F.col("item").alias("_i")).agg(F.sum(F.log("count")).alias("fame"))
+    known = members.join(fame, members["item"] == fame["_i"]).select("item", "band", "fame")
+    typical = cut_lineage(known.groupBy(F.col("band").alias("_band")).agg(F.max_by("item", "fame").alias("_other")))
+    met = members.join(typical, members["band"] == typical["_band"]).where("item <> _other")
+    return met.select(F.least("item", "_other").alias("a"), F.greatest("item", "_other").alias("b")).distinct()
+
+
+def _open_items(members: DataFrame, found: DataFrame) -> DataFrame:
+    """(_item, component) of the items in groups that have several components."""
+    placed = members.join(found, members["item"] == found["node"], "left").select("item", "band", F.coalesce("component", "item").alias("component"))
+    placed = cut_lineage(placed)
+    split = placed.groupBy(F.col("band").alias("_b")).agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
+    items = cut_lineage(placed.join(split, placed["band"] == split["_b"], "left_semi").select(F.col("item").alias("_item"), "component").distinct())
+    drop_scratch(placed)
+    return items
+
 
+def _meet_by_rarest(items: DataFrame, elements: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs (a, b) of different components, among them all whose similarity is at least ``least``.
 
-def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs whose ends are not in one component yet."""
-    for end in ("a", "b"):
-        side = found.select(F.col("node").alias("_n"), F.col("component").alias(f"_{end}"))
-        pairs = pairs.join(side, pairs[end] == side["_n"], "left").drop("_n")
-    return pairs.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
+    Elements are put in one order for all items, rare ones first. If the first element that
+    two items share has the shares x and y of their elements before it, they have at most
+    1 - x and 1 - y in common, and a similarity of (1 - x)(1 - y) / (1 - xy) at most.
+    """
+    least -= 1e-6  # for rounding
+    owned = cut_lineage(elements.join(items, elements["item"] == items["_item"]).select("item", "component", "element", "share"))
+    counts = cut_lineage(owned.groupBy(F.col("element").alias("_e")).agg(F.count(F.lit(1)).alias("count")))
+    order = Window.partitionBy("item").orderBy("count", "element").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = owned.join(counts, owned["element"] == counts["_e"]).withColumn("before", F.coalesce(F.sum("share").over(order), F.lit(0.0)))
+    first = cut_lineage(ranked.where((F.col("count") > 1) & (F.col("before") <= 1 - least)).select("item", "component", "element", "before"))
+    # Of two items in different components, one is outside the element's largest component.
+    sizes = first.groupBy("element", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = cut_lineage(sizes.groupBy(F.col("element").alias("_e")).agg(F.max_by("component", F.struct("size", "component")).alias("_largest")))
+    outside = first.join(largest, first["element"] == largest["_e"]).where("component <> _largest")
+    outside = cut_lineage(outside.select(F.col("item").alias("_i"), F.col("component").alias("_c"), F.col("element").alias("_e"), F.col("before").alias("_before")))
+    most = (1 - F.col("before")) * (1 - F.col("_before")) / (1 - F.col("before") * F.col("_before"))
+    met = first.join(outside, (first["element"] == outside["_e"]) & (F.col("component") != F.col("_c")) & (most >= least))
+    pairs = cut_lineage(met.select(F.least("item", "_i").alias("a"), F.greatest("item", "_i").alias("b")).distinct())
+    drop_scratch(owned, counts, first, largest, outside)
+    return pairs
 
 
-def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_components(members: DataFrame, elements: DataFrame, confirm: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
     """(node, component) for the items that ``confirm`` links, directly or through others.
 
-    ``confirm`` takes candidate pairs (a, b) and returns those that are similar.
+    ``elements`` (item, element, share) has the distinct elements of each item and their
+    shares of it, which add up to 1. ``confirm`` takes candidate pairs (a, b) and returns
+    those whose Jaccard similarity, plain or of probabilities, is at least ``least``.
     """
-    fame = members.groupBy(F.col("item").alias("_i")).agg(F.sum(F.log("count")).alias("fame"))
-    known = members.join(fame, members["item"] == fame["_i"]).select("item", "band", "fame")
-    links = cut_lineage(confirm(_meet(known, [F.max_by("item", "fame")])))
+    links = cut_lineage(confirm(_meet_most_typical(members)))
     found = cut_lineage(components_of_edges(links))
-    for turn in range(ROUNDS):
-        sizes = found.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("_size"))
-        sized = found.join(sizes, found["component"] == sizes["_c"]).select("node", "_size")
-        placed = members.join(sized, members["item"] == sized["node"], "left").select("item", "band", F.coalesce("_size", F.lit(1)).alias("size"))
-        partners = [F.min_by("item", F.col("size") + unit_hash("item", PARTNERS * turn + i)) for i in range(PARTNERS)]
-        more = cut_lineage(confirm(_apart(_meet(placed, partners), found)))
-        if more.isEmpty():
-            break
-        links = cut_lineage(links.unionByName(more))
-        found = cut_lineage(components_of_edges(links))
-    return found
+    apart = _open_items(members, found)
+    if apart.isEmpty():
+        return found
+    more = cut_lineage(confirm(_meet_by_rarest(apart, elements, least)))
+    return found if more.isEmpty() else cut_lineage(components_of_edges(links.unionByName(more)))

@@ -6,8 +6,9 @@ slot belongs to the run that reaches it first. Two texts agree in a slot with th
 probability Jaccard similarity of their weights. Runs stop sending once their next arrival
 comes later than the last slot was taken.
 
-Texts that agree in a whole band of slots are candidates; their similarity is then
-computed from the whole texts, and links join texts into classes.
+Texts that agree in a whole band of slots are candidates, as are texts of the same groups
+that share rare runs; their similarity is then computed from the whole texts, and links join
+texts into classes.
 
 Texts are known by a 64-bit hash, so equal texts are one text from the start.
 """
@@ -90,6 +91,15 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array([np.sort(weighted_shingles(t).astype(np.uint32)).tobytes() for t in byte_arrays(texts)], pa.binary())
 
 
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("element", T.IntegerType()), T.StructField("share", T.DoubleType())])))
+def _shares(contents: pa.Array) -> pa.Array:
+    found = [np.unique(np.frombuffer(x.as_py(), np.int32), return_counts=True) for x in contents]
+    ends = np.cumsum([0, *(len(elements) for elements, _ in found)])
+    elements = np.concatenate([e for e, _ in found] or [np.empty(0, np.int32)])
+    shares = np.concatenate([n / max(n.sum(), 1) for _, n in found] or [np.empty(0)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(elements), pa.array(shares)], ["element", "share"]))
+
+
 @F.arrow_udf(T.DoubleType())
 def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     pairs = zip(*([np.frombuffer(x.as_py(), np.uint32) for x in side] for side in (a, b)))
@@ -110,7 +120,8 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         both = pairs.join(left, pairs["a"] == left["_a"]).join(right, pairs["b"] == right["_b"])
         return both.where(_similarity("_of_a", "_of_b") >= least).select("a", "b")
 
-    found = linked_components(members, confirm)
+    elements = contents.select("item", F.inline(_shares("shingles")))
+    found = linked_components(members, elements, confirm, least)
     drop_scratch(members, contents)
     return found
 
