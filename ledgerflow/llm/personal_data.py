@@ -105,16 +105,12 @@ def _rule_spans(texts: pa.Array) -> pa.Array:
 def pattern_hits(text: str, patterns: frozenset[str]) -> list[tuple[int, int, str]]:
     """(start, end, pattern) of each word that follows one of the patterns. Punctuation
     around the word is left out."""
-    words = text.split()
-    low = text.lower().split()
-    if len(low) != len(words):  # a letter whose lower case holds a space
-        low = [w.lower() for w in words]
+    low = _WORD.findall(text.lower())
     at = [i + 2 for i, pair in enumerate(zip(low, low[1:])) if " ".join(pair) in patterns and i + 2 < len(low)]
     if not at:
         return []
+    # Lower case neither adds nor removes spaces, so these are the same words.
     places = [m.span() for m in _WORD.finditer(text)]
-    if len(places) != len(words):  # other kinds of space
-        return []
     hits = []
     for i in at:
         start, end = places[i]
