@@ -122,6 +122,15 @@ def pattern_hits(text: str, patterns: frozenset[str]) -> list[tuple[int, int, st
     return hits
 
 
+def whole_hits(text: str, patterns: frozenset[str]) -> list[tuple[int, int, str]]:
+    """``pattern_hits``, where a word that begins what a rule finds stands for all of it."""
+    hits = pattern_hits(text, patterns)
+    ends: dict[int, int] = {}
+    for start, end, _ in rule_spans(text) if hits else ():
+        ends.setdefault(start, end)
+    return [(start, ends.get(start, end), pattern) for start, end, pattern in hits]
+
+
 def _followers(docs: DataFrame, patterns: list[str]) -> DataFrame:
     """(doc_id, text_hash, start, end, pattern, value) of what follows the patterns."""
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
@@ -131,7 +140,7 @@ def _followers(docs: DataFrame, patterns: list[str]) -> DataFrame:
     @F.arrow_udf("array<struct<start:int,end:int,pattern:string,value:string>>")
     def follow(texts: pa.Array) -> pa.Array:
         whole = (value.as_py() or "" for value in texts)
-        return pa.array([[dict(zip(names, (*hit, text[hit[0] : hit[1]]))) for hit in pattern_hits(text, shared.value)] for text in whole], kind)
+        return pa.array([[dict(zip(names, (*hit, text[hit[0] : hit[1]]))) for hit in whole_hits(text, shared.value)] for text in whole], kind)
 
     return docs.select("doc_id", text_hash().alias("text_hash"), F.inline(follow(F.col("text"))))
 
