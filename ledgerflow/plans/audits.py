@@ -13,11 +13,11 @@ from ledgerflow.functions import UNKNOWN_EMAIL
 from ledgerflow.operators.orders import filter_invalid_amounts
 from ledgerflow.operators.rates import duplicate_rate_keys, prepare_exchange_rates
 from ledgerflow.plans.star import Star, star_at
-from ledgerflow.sources import load_raw_tables
+from ledgerflow.sources import RawTables, load_raw_tables
 from ledgerflow.sources.schemas import FX_ASSUMED_USD, FX_EXACT, FX_NATIVE_USD
 
 
-def _one_row_join(*frames: DataFrame) -> DataFrame:
+def one_row_join(*frames: DataFrame) -> DataFrame:
     """Put single-row aggregates side by side (each input has exactly one row)."""
     out = frames[0].withColumn("_one", F.lit(1))
     for f in frames[1:]:
@@ -27,7 +27,7 @@ def _one_row_join(*frames: DataFrame) -> DataFrame:
 
 def customer_audit(raw: DataFrame, dim: DataFrame) -> DataFrame:
     """One-row summary of what customer cleaning changed."""
-    row = _one_row_join(
+    row = one_row_join(
         raw.agg(F.count(F.lit(1)).alias("raw_customer_rows")),
         dim.agg(
             F.count(F.lit(1)).alias("unique_customers"),
@@ -41,26 +41,26 @@ def customer_audit(raw: DataFrame, dim: DataFrame) -> DataFrame:
 
 def order_audit(raw: DataFrame) -> DataFrame:
     """One-row summary of the orders that the amount rule removes; needs no rates."""
-    row = _one_row_join(
+    row = one_row_join(
         raw.agg(F.count(F.lit(1)).alias("raw_order_rows")),
         filter_invalid_amounts(raw).agg(F.count(F.lit(1)).alias("valid_orders")),
     )
     return row.select("raw_order_rows", "valid_orders", (F.col("raw_order_rows") - F.col("valid_orders")).alias("removed_orders"))
 
 
-def load_audit(star: Star) -> DataFrame:
+def load_audit(raw: RawTables, dim: DataFrame, facts: DataFrame) -> DataFrame:
     """One-row summary of what cleaning changed."""
-    customers = customer_audit(star.raw.customers, star.dim)
-    raw_o = star.raw.orders.agg(F.count(F.lit(1)).alias("raw_order_rows"))
+    customers = customer_audit(raw.customers, dim)
+    raw_o = raw.orders.agg(F.count(F.lit(1)).alias("raw_order_rows"))
     src = F.col("fx_rate_source")
-    fct = star.fct.agg(
+    fct = facts.agg(
         F.count(F.lit(1)).alias("valid_orders"),
         F.count_if(src == FX_NATIVE_USD).alias("native_usd_orders"),
         F.count_if(src == FX_EXACT).alias("exact_orders"),
         F.count_if(src == FX_ASSUMED_USD).alias("assumed_usd_orders"),
         F.count_if((src == FX_ASSUMED_USD) & F.col("currency").isNotNull()).alias("assumed_with_currency"),
     )
-    row = _one_row_join(customers, raw_o, fct)
+    row = one_row_join(customers, raw_o, fct)
     return row.select(
         F.col("raw_customer_rows").cast("bigint"),
         F.col("unique_customers").cast("bigint"),
@@ -132,7 +132,7 @@ def report_reconciliation(star: Star) -> DataFrame:
         .join(ids, F.col("customer_id") == F.col("_dim_id"), "left_anti")
         .agg(F.count(F.lit(1)).alias("orphan_facts"))
     )
-    row = _one_row_join(facts, report, orphans)
+    row = one_row_join(facts, report, orphans)
     return row.select(
         F.col("fact_rows").cast("bigint"),
         F.col("report_orders").cast("bigint"),
@@ -148,7 +148,8 @@ def report_reconciliation(star: Star) -> DataFrame:
 
 
 def load_audit_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_audit(star_at(spark, base_dir))
+    star = star_at(spark, base_dir)
+    return load_audit(star.raw, star.dim, star.fct)
 
 
 def orphan_audit_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_strict_iso_date
-from ledgerflow.sources import RawTables, load_raw_tables
+from ledgerflow.sources import RawTables, extract_source, load_raw_tables
 from ledgerflow.sources.sinks import write_counted
 
 # Profiling checks submitted to Spark at the same time.
@@ -239,7 +239,7 @@ CHECKS: dict[str, Callable[[RawTables], DataFrame]] = {
 
 def run_check(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Run one profiling check on the raw tables in ``base_dir``."""
-    return CHECKS[name](load_raw_tables(spark, base_dir, spread_small=False))
+    return CHECKS[name](load_raw_tables(spark, base_dir))
 
 
 def quality_profile_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def quality_profile_job(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     The raw tables are read as stored: every check prunes to the few columns it needs,
     so rereading the columnar files is cheaper than caching whole tables.
     """
-    raw = load_raw_tables(spark, base_dir, spread_small=False)
+    raw = load_raw_tables(spark, base_dir)
 
     def run(item):
         name, check = item
@@ -266,68 +266,78 @@ def quality_profile_job(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
 
 
 def profile_columns_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_columns(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_columns(load_raw_tables(spark, base_dir))
 
 
 def profile_sample_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_sample(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_sample(load_raw_tables(spark, base_dir))
+
+
+def profile_sample_customers_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten raw customer records."""
+    return extract_source(spark, base_dir, "customers").limit(10)
+
+
+def profile_sample_rates_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten raw exchange rates."""
+    return extract_source(spark, base_dir, "rates").limit(10)
 
 
 def profile_row_counts_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_row_counts(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_row_counts(load_raw_tables(spark, base_dir))
 
 
 def profile_duplicate_customers_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_duplicate_customers(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_duplicate_customers(load_raw_tables(spark, base_dir))
 
 
 def profile_email_quality_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_email_quality(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_email_quality(load_raw_tables(spark, base_dir))
 
 
 def profile_phone_patterns_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_phone_patterns(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_phone_patterns(load_raw_tables(spark, base_dir))
 
 
 def profile_invalid_signup_dates_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_invalid_signup_dates(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_invalid_signup_dates(load_raw_tables(spark, base_dir))
 
 
 def profile_name_whitespace_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_name_whitespace(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_name_whitespace(load_raw_tables(spark, base_dir))
 
 
 def profile_invalid_amounts_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_invalid_amounts(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_invalid_amounts(load_raw_tables(spark, base_dir))
 
 
 def profile_status_breakdown_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_status_breakdown(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_status_breakdown(load_raw_tables(spark, base_dir))
 
 
 def profile_currency_values_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_currency_values(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_currency_values(load_raw_tables(spark, base_dir))
 
 
 def profile_orphan_orders_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_orphan_orders(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_orphan_orders(load_raw_tables(spark, base_dir))
 
 
 def profile_duplicate_orders_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_duplicate_orders(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_duplicate_orders(load_raw_tables(spark, base_dir))
 
 
 def profile_invalid_order_dates_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_invalid_order_dates(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_invalid_order_dates(load_raw_tables(spark, base_dir))
 
 
 def profile_rate_coverage_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_rate_coverage(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_rate_coverage(load_raw_tables(spark, base_dir))
 
 
 def profile_duplicate_rates_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_duplicate_rates(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_duplicate_rates(load_raw_tables(spark, base_dir))
 
 
 def profile_missing_rates_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_missing_rates(load_raw_tables(spark, base_dir, spread_small=False))
+    return profile_missing_rates(load_raw_tables(spark, base_dir))

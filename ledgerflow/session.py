@@ -83,6 +83,14 @@ def drop_scratch(*tables: DataFrame) -> None:
             _scratch.discard(path)
 
 
+def finished_writes(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers n of the folders ``<folder>/<name>=<n>`` that a Spark job wrote completely, in order."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}=*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(m.getPath().getParent().getName().split("=")[1]) for m in fs.globStatus(marks) or [])
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.csv_files import read_csv_by_header
 from ledgerflow.sources.schemas import KNOWN_OPTIONAL, ORDER_COLUMNS, REQUIRED, SOURCE_TABLES
 
 
@@ -27,26 +28,6 @@ def require_columns(df: DataFrame, required, source: str = "source") -> DataFram
     return df
 
 
-# Scans smaller than this stay as they are: spreading them costs more than it saves.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    A large source already splits into many file partitions and is returned as it is;
-    a small one stored as a single unsplittable file would otherwise run every
-    expression of its stage in one task, so it is hash-partitioned on its first column,
-    the source's key (deterministic on retries, without the sort a round-robin split
-    needs, and later projections still prune the other columns before the shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.col(f"`{df.columns[0]}`"))
-
-
 def _declare(df: DataFrame, declared: dict) -> DataFrame:
     typed = {**KNOWN_OPTIONAL, **declared}
     return df.select(
@@ -61,21 +42,29 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def extract_source(
-    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", spread_small: bool = False
-) -> DataFrame:
-    """Read the source called ``name`` ('customers', 'orders' or 'rates') from ``base_dir``.
+def _read(spark: SparkSession, location: str, table: str, fmt: str) -> DataFrame:
+    if fmt == "catalog":
+        return spark.table(f"{location}.{table}" if location else table)
+    if fmt == "csv":
+        return read_csv_by_header(spark, f"{location.rstrip('/')}/{table}.csv")
+    return spark.read.format(fmt).load(f"{location.rstrip('/')}/{table}.{fmt}")
+
+
+def extract_source(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read the source called ``name`` ('customers', 'orders' or 'rates').
+
+    ``location`` is a folder holding ``<table>.<fmt>``, for CSV ``<table>.csv`` with a header line.
+    With ``fmt`` 'catalog' it is the database of a table or view (empty: the current one). Every
+    format gives the same rows with the same declared types.
 
     Fails on an unknown name before reading and on missing required columns after
     reading the schema. Rows are returned unchanged, repeats included.
     """
     if name not in SOURCE_TABLES:
         raise SourceError(f"Unknown source: {name!r}; expected one of {sorted(SOURCE_TABLES)}")
-    path = table_path(base_dir, SOURCE_TABLES[name]) if fmt == "parquet" else base_dir
-    df = spark.read.format(fmt).load(path)
+    df = _read(spark, location, SOURCE_TABLES[name], fmt)
     require_columns(df, REQUIRED[name], SOURCE_TABLES[name])
-    typed = _declare(df, REQUIRED[name])
-    return spread(typed) if spread_small else typed
+    return _declare(df, REQUIRED[name])
 
 
 def read_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,10 +81,6 @@ class RawTables:
     rates: DataFrame
 
 
-def load_raw_tables(spark: SparkSession, base_dir: str, spread_small: bool = False) -> RawTables:
+def load_raw_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> RawTables:
     """The three raw sources of the order load."""
-    return RawTables(
-        customers=extract_source(spark, base_dir, "customers", spread_small=spread_small),
-        orders=extract_source(spark, base_dir, "orders", spread_small=spread_small),
-        rates=extract_source(spark, base_dir, "rates", spread_small=spread_small),
-    )
+    return RawTables(*(extract_source(spark, location, name, fmt) for name in ("customers", "orders", "rates")))

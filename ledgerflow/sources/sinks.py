@@ -10,40 +10,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from py4j.protocol import Py4JError
 
-log = logging.getLogger("ledgerflow")
-
-# Options that make a CSV export read back exactly: quotes are doubled (RFC 4180),
-# padding is kept, NULL is an empty unquoted field and an empty string is "". On
-# reading, an unquoted empty field is mapped to a NUL-character marker, which the
-# reader turns into NULL, so that a quoted "" stays an empty string.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\u0000",
-    "emptyValue": "",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    "encoding": "UTF-8",
-}
+from ledgerflow.sources.csv_files import CSV_WRITE_OPTIONS
 
+log = logging.getLogger("ledgerflow")
 
 class DuplicateKeyError(ValueError):
     """A key that must be unique repeats; nothing was written."""
@@ -94,18 +67,41 @@ def write_csv(df: DataFrame, path: str) -> int:
     return write_counted(df, path, "csv", **CSV_WRITE_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export with its declared schema (phones stay text)."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+def store_refused(err: Exception) -> bool:
+    """True when a write failed because of its target: an I/O or database error that did not come
+    from reading a source. Errors in the data, or in the job, are not the store's."""
+    if isinstance(err, OSError):
+        return True
+    cause = getattr(err, "java_exception", None) or getattr(err, "_origin", None)
+    refused = False
+    while cause is not None:
+        kinds = _java_types(cause)
+        if "org.apache.spark.SparkThrowable" in kinds and str(cause.getCondition()).startswith("FAILED_READ_FILE"):
+            return False
+        refused = refused or bool(kinds & {"java.io.IOException", "java.sql.SQLException"})
+        cause = cause.getCause()
+    return refused
+
+
+def _java_types(thing) -> set[str]:
+    """The names of a Java object's classes and of the interfaces that they declare."""
+    names, kind = set(), thing.getClass()
+    while kind is not None:
+        names |= {kind.getName(), *(i.getName() for i in kind.getInterfaces())}
+        kind = kind.getSuperclass()
+    return names
 
 
 def write_with_csv_fallback(df: DataFrame, path: str, csv_path: str, fmt: str = "parquet") -> tuple[str, int]:
-    """Write the table; if the table store fails, export CSV instead.
+    """Write the table; if the table store refuses it, export CSV instead.
 
-    Returns where the rows went and how many were written.
+    Returns where the rows went and how many were written. Any other failure is raised, and no
+    CSV is written.
     """
     try:
         return path, write_counted(df, path, fmt)
     except (PySparkException, Py4JError, OSError) as err:
-        log.warning("writing %s failed (%s); exporting CSV to %s", path, err, csv_path)
+        if not store_refused(err):
+            raise
+        log.warning("writing %s failed (%s); exporting CSV to %s", path, str(err).split("\n\tat ")[0], csv_path)
         return csv_path, write_csv(df, csv_path)

@@ -1,45 +1,32 @@
 """Customer deduplication and cleaning."""
 
+import random
+from collections import defaultdict
+
 from ledgerflow.operators.customers import clean_customers, customer_history, deduplicate_customers
 
 SCHEMA = "customer_id bigint, full_name string, email string, phone string, signup_date string, source_seq bigint"
 
 
-def _df(spark, rows):
-    return spark.createDataFrame(
-        [(cid, f"name{seq}", None, None, date, seq) for seq, (cid, date) in enumerate(rows)], SCHEMA
-    )
-
-
-def _winners(df):
-    return sorted((r.customer_id, r.source_seq) for r in deduplicate_customers(df).collect())
-
-
-def test_latest_signup_wins(spark):
-    assert _winners(_df(spark, [(1, "2023-01-15"), (2, "2023-02-20"), (1, "2023-06-01")])) == [(1, 2), (2, 1)]
-
-
-def test_input_order_does_not_matter(spark):
-    assert _winners(_df(spark, [(1, "2023-06-01"), (1, "2023-01-15")])) == [(1, 0)]
-
-
-def test_tie_goes_to_later_source_row(spark):
-    assert _winners(_df(spark, [(1, "2023-01-15"), (1, "2023-01-15")])) == [(1, 1)]
-
-
-def test_undated_loses(spark):
-    assert _winners(_df(spark, [(1, "2023-01-15"), (1, None)])) == [(1, 0)]
-    assert _winners(_df(spark, [(1, "not-a-date"), (1, "2020-01-01")])) == [(1, 1)]
-
-
-def test_null_ids_form_one_group(spark):
-    assert _winners(_df(spark, [(None, "2023-01-15"), (None, "2023-02-15")])) == [(None, 1)]
+def _latest(versions):
+    """The rule in plain words: the greatest real date wins, an undated record only among its like,
+    and of equals the one written last."""
+    real = [v for v in versions if v[4] and v[4][:2] == "20"]
+    day = max((v[4] for v in real), default=None)
+    return max((v for v in versions if v[4] == day or (day is None)), key=lambda v: v[5])
 
 
-def test_input_is_not_modified(spark):
-    df = _df(spark, [(1, "2023-01-15"), (1, "2023-06-01")])
-    deduplicate_customers(df).collect()
-    assert df.count() == 2
+def test_one_record_is_left_of_each_customer(spark):
+    # Made-up versions of forty customers; id 0 stands for records without an id.
+    draw = random.Random(8)
+    dates = ["2031-02-03", "2031-02-04", "2030-12-31", "soon", None]
+    rows = [(draw.randrange(40) or None, f"v{seq}", None, None, draw.choice(dates), seq) for seq in range(300)]
+    versions = defaultdict(list)
+    for row in rows:
+        versions[row[0]].append(row)
+    draw.shuffle(rows)
+    left = deduplicate_customers(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    assert {r.customer_id: r.source_seq for r in left.collect()} == {c: _latest(v)[5] for c, v in versions.items()}
 
 
 def test_clean_customers_picks_the_record_first_and_then_cleans_it(spark):
@@ -73,7 +60,8 @@ def test_cleaning_twice_changes_nothing(spark):
 
 
 def test_history_marks_the_dimension_row_current(spark):
-    df = _df(spark, [(1, "2023-01-15"), (1, None), (1, "2023-06-01"), (1, "2023-06-01")])
-    rows = sorted(customer_history(df).collect(), key=lambda r: r.version_no)
+    dates = ["2031-01-15", None, "2031-06-01", "2031-06-01"]
+    versions = spark.createDataFrame([(5, f"v{seq}", None, None, day, seq) for seq, day in enumerate(dates)], SCHEMA)
+    rows = sorted(customer_history(versions).collect(), key=lambda r: r.version_no)
     assert [r.source_seq for r in rows] == [1, 0, 2, 3]
     assert [r.is_current for r in rows] == [False, False, False, True]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
+    UNKNOWN_EMAIL,
     fill_missing_emails,
     is_strict_iso_date,
     normalize_currency,
@@ -39,21 +40,18 @@ def test_standardize_phone(spark, raw, expected):
     assert _apply(spark, standardize_phone, [raw]) == [expected]
 
 
-def test_fill_missing_emails(spark):
-    got = _apply(spark, fill_missing_emails, [None, "", "   ", " alice@example.com ", "\tBob@Example.COM\n", "no-at"])
-    assert got == [
-        "unknown@domain.com",
-        "unknown@domain.com",
-        "unknown@domain.com",
-        "alice@example.com",
-        "Bob@Example.COM",
-        "no-at",
-    ]
+def test_emails_lose_outer_whitespace_and_nothing_else(spark):
+    # Made-up addresses for the test.
+    kept = ["Zoe.Q+x@Mail.example", "two words@host.example", "@@"]
+    padded = [f"\u2003\r\n{address}\x1f " for address in kept]
+    assert _apply(spark, fill_missing_emails, kept + padded) == kept + kept
+    assert set(_apply(spark, fill_missing_emails, [None, "\u3000", "\n"])) == {UNKNOWN_EMAIL}
 
 
-def test_normalize_currency(spark):
-    got = _apply(spark, normalize_currency, ["USD", " usd", "eur ", None, "", "  ", "　gbp\t"])
-    assert got == ["USD", "USD", "EUR", None, None, None, "GBP"]
+def test_currency_codes_come_out_the_same_however_they_are_written(spark):
+    written = ["nok", "NOK\t", "\u3000nOk", "\x1cNok "]
+    assert _apply(spark, normalize_currency, written) == ["NOK"] * 4
+    assert _apply(spark, normalize_currency, ["\u2007\t", "straße", "n k"]) == [None, "STRASSE", "N K"]
 
 
 def test_parse_datetime_accepts_iso_forms_and_keeps_time(spark):

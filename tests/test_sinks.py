@@ -3,11 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerflow.plans.jobs import csv_fallback_export, etl_job
-from ledgerflow.sources import sinks
+from ledgerflow.plans.jobs import csv_fallback_export, etl_job, publish_load, run_load
+from ledgerflow.sources import load_raw_tables
+from ledgerflow.sources.csv_files import read_csv
+from ledgerflow.sources.releases import Releases
 from ledgerflow.sources.schemas import CUSTOMER_COLUMNS, struct_of
-from ledgerflow.sources.sinks import DuplicateKeyError, assert_unique_key, read_csv, write_csv, write_with_csv_fallback
+from ledgerflow.sources.sinks import DuplicateKeyError, assert_unique_key, write_csv, write_with_csv_fallback
 from tests.tables import write_tables
 
 # Made-up customer records with awkward text for the test.
@@ -73,18 +76,52 @@ def test_etl_rerun_and_failure_leave_tables_intact(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(out + "/fct_orders").collect()), key=repr) == fct1
 
 
-def test_audits_are_kept_when_the_table_store_fails(spark, data_dir, tmp_path, monkeypatch):
-    base = f"{data_dir}/sf0.001"
-    etl_job(spark, base, str(tmp_path / "stored"))
-    write = sinks.write_counted
+def test_only_a_refused_write_leads_to_csv(spark, tmp_path):
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("bad row"))).otherwise("ok").alias("v"))
+    with pytest.raises(Exception, match="bad row"):
+        write_with_csv_fallback(broken, str(tmp_path / "table"), str(tmp_path / "export.csv"))
+    assert not (tmp_path / "export.csv").exists()
+    (tmp_path / "file").write_text("no folder")
+    where, rows = write_with_csv_fallback(spark.range(3), str(tmp_path / "file" / "table"), str(tmp_path / "export.csv"))
+    assert where.endswith("export.csv") and rows == 3
 
-    def csv_only(df, path, fmt="parquet", **options):
-        if fmt != "csv":
-            raise OSError("the table store refuses writes")
-        return write(df, path, fmt, **options)
 
-    monkeypatch.setattr(sinks, "write_counted", csv_only)
-    etl_job(spark, base, str(tmp_path / "exported"))
-    stored = spark.read.parquet(str(tmp_path / "stored" / "_audit"))
-    exported = read_csv(spark, str(tmp_path / "exported" / "_audit_csv"), stored.schema)
-    assert exported.collect() == stored.collect()
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_a_load_into_a_refusing_store_exports_the_same_tables_and_audits(spark, data_dir, tmp_path):
+    stored = run_load(spark, f"{data_dir}/sf0.001", str(tmp_path / "stored"))
+    exported = run_load(spark, f"{data_dir}/sf0.001", "nosuchscheme://store", str(tmp_path / "exported"))
+    assert {"clean_customers.csv", "clean_orders.csv"} <= {p.name for p in (tmp_path / "exported").iterdir()}
+    assert exported.audit == stored.audit and "orphan_orders" in stored.audit
+    assert _rows(exported.dim) == _rows(stored.dim) and _rows(exported.fct) == _rows(stored.fct)
+
+
+def test_both_tables_are_published_together_or_not_at_all(spark, tmp_path):
+    order = (1, 1, "2023-05-01", 10.0, "EUR", "COMPLETED", None)
+    first = load_raw_tables(spark, write_tables(spark, tmp_path / "1", ODD_CUSTOMERS[:2], [order], [("EUR", 1.5, "2023-05-01")]))
+    second = load_raw_tables(spark, write_tables(spark, tmp_path / "2", ODD_CUSTOMERS, [order, (2, *order[1:])]))
+    releases = Releases(spark, str(tmp_path / "out"))
+    with pytest.raises(LookupError):
+        releases.read("fct_orders")
+
+    def counts():
+        return releases.read("dim_customers").count(), releases.read("fct_orders").count()
+
+    def stop(step):
+        assert counts() == (2, 1)
+        if step == "fct_orders":
+            raise KeyboardInterrupt
+
+    publish_load(first, releases)
+    with pytest.raises(KeyboardInterrupt):
+        publish_load(second, releases, stop)
+    twice = load_raw_tables(spark, write_tables(spark, tmp_path / "3", ODD_CUSTOMERS, [order, order]))
+    with pytest.raises(DuplicateKeyError):
+        publish_load(twice, releases)
+    assert counts() == (2, 1)
+    publish_load(second, releases)
+    assert counts() == (6, 2)
+    with pytest.raises(RuntimeError):
+        releases.publish(releases.latest())

@@ -1,11 +1,14 @@
 """Source extraction: names, required columns, declared types and extra columns."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.sources import SourceError, extract_source
-from ledgerflow.sources.extract import spread
+from ledgerflow.sources.sinks import write_csv
+from tests.tables import write_tables
 
 
 def test_unknown_source_fails_before_reading(spark, tmp_path):
@@ -39,10 +42,41 @@ def test_orders_source_keeps_every_row(spark, data_dir):
     assert df.count() == spark.read.parquet(os.path.join(base, "shop_orders.parquet")).count()
 
 
-def test_spread_keeps_rows_and_leaves_tiny_scans_alone(spark):
-    tiny = spark.range(10)
-    assert spread(tiny) is tiny
-    rows = spark.range(0, 200_000, numPartitions=1).selectExpr("id", "repeat('x', 20) AS pad")
-    spread_rows = spread(rows)
-    assert spread_rows.rdd.getNumPartitions() >= 1
-    assert spread_rows.count() == 200_000
+# Made-up orders with awkward text, numbers and times for the test.
+ODD_ORDERS = [
+    (1, None, "  2023-01-01 ", 0.1 + 0.2, 'a,"b"', "", datetime(2023, 3, 26, 1, 30, 0, 123456, timezone.utc)),
+    (2, 7, None, float("nan"), None, "line\r\nbreak\tand tab", datetime(1969, 12, 31, 23, 59, 59, 1, timezone.utc)),
+    (2, 7, None, float("nan"), None, "line\r\nbreak\tand tab", datetime(1969, 12, 31, 23, 59, 59, 1, timezone.utc)),
+    (3, 2**62, "", 1.7976931348623157e308, "\\", "'\\\"", None),
+    (4, -1, "x", None, "NaN", "null", None),
+]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns"])
+def test_csv_and_catalog_give_the_rows_of_the_table_files(spark, tmp_path, zone):
+    folder = write_tables(spark, tmp_path, orders=ODD_ORDERS)
+    wanted = extract_source(spark, folder, "orders")
+    write_csv(wanted.select(*reversed(wanted.columns)), os.path.join(folder, "shop_orders.csv"))
+    wanted.createOrReplaceGlobalTempView("shop_orders")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for location, fmt in ((folder, "csv"), ("global_temp", "catalog")):
+            found = extract_source(spark, location, "orders", fmt)
+            assert dict(found.dtypes) == dict(wanted.dtypes)
+            assert _instants(found.select(*wanted.columns)) == _instants(wanted)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+        spark.catalog.dropGlobalTempView("shop_orders")
+
+
+def _instants(orders):
+    return sorted(map(repr, orders.withColumn("loaded_at", F.unix_micros("loaded_at")).collect()))
+
+
+def test_csv_sources_are_checked_like_table_files(spark, tmp_path):
+    (tmp_path / "fx_rates.csv").write_text("date,currency\n2023-01-01,EUR\n")
+    with pytest.raises(SourceError, match="rate_to_usd"):
+        extract_source(spark, str(tmp_path), "rates", "csv")
+    with pytest.raises(SourceError, match="Unknown source"):
+        extract_source(spark, "nowhere", "payments", "catalog")
