@@ -13,7 +13,9 @@ from ledgerflow.functions.money import cents, round_cents, to_money
 from ledgerflow.functions.text import (
     UNKNOWN_EMAIL,
     fill_missing_emails,
+    international_phone,
     normalize_currency,
+    phone_issue,
     standardize_phone,
     strip_whitespace,
 )
@@ -23,6 +25,7 @@ __all__ = [
     "calendar_day",
     "cents",
     "fill_missing_emails",
+    "international_phone",
     "is_strict_iso_date",
     "month_text",
     "ntz_as_utc",
@@ -30,6 +33,7 @@ __all__ = [
     "utc_date",
     "normalize_currency",
     "parse_datetime",
+    "phone_issue",
     "round_cents",
     "standardize_phone",
     "strip_whitespace",

@@ -6,6 +6,9 @@ of them calls Python per row.
 
 from __future__ import annotations
 
+import sys
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,45 @@ def fill_missing_emails(c: Column | str, placeholder: str = UNKNOWN_EMAIL) -> Co
     return F.coalesce(F.nullif(strip_whitespace(c), F.lit("")), F.lit(placeholder))
 
 
+@lru_cache
+def _digits() -> tuple[str, str]:
+    """The decimal digits of all scripts, and the ASCII digits with the same values."""
+    digits = [chr(c) for c in range(0x80, sys.maxunicode) if chr(c).isdecimal()]
+    return "".join(digits), "".join(str(int(d)) for d in digits)
+
+
+def ascii_digits(c: Column | str) -> Column:
+    """The decimal digits of a text, in order, written as 0-9 whatever their script."""
+    found = F.regexp_replace(_col(c), _NON_DIGIT, "")
+    other = F.translate(found, *_digits())
+    return F.when(found.rlike("[^0-9]"), other).otherwise(found)
+
+
+def international_phone(c: Column | str) -> Column:
+    """A phone number as ``+`` and country code; NULL if no rule fits.
+
+    Behind a ``+`` the country code is given, and 8 to 15 digits are a number. Without one, 10 digits
+    are a North American number, and so are 11 digits that begin with its country code 1.
+    """
+    digits, size = ascii_digits(c), F.length(ascii_digits(c))
+    given = F.coalesce(_col(c).rlike(r"^[^\p{Nd}]*\+"), F.lit(False))
+    return (
+        F.when(given, F.when(size.between(8, 15), F.concat(F.lit("+"), digits)))
+        .when(size == 10, F.concat(F.lit("+1"), digits))
+        .when((size == 11) & digits.startswith("1"), F.concat(F.lit("+"), digits))
+    )
+
+
+def phone_issue(c: Column | str) -> Column:
+    """Why a phone number can't be dialled: ``missing``, ``contains letters`` (of any script) or
+    ``wrong length``; NULL if it can."""
+    return (
+        F.when(F.coalesce(strip_whitespace(c) == "", F.lit(True)), "missing")
+        .when(_col(c).rlike(r"\p{L}"), "contains letters")
+        .when(international_phone(c).isNull(), "wrong length")
+    )
+
+
 # Text that upper-casing leaves unchanged: ASCII with no lowercase letter.
 _ASCII_NO_LOWER = r"^[\x00-\x60\x7b-\x7f]*$"
 

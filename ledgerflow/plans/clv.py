@@ -20,7 +20,7 @@ from ledgerflow.sources.schemas import FX_ASSUMED_USD
 COMPLETED = "COMPLETED"
 
 
-def _order_totals_cents(fct: DataFrame) -> DataFrame:
+def order_totals_cents(fct: DataFrame) -> DataFrame:
     completed = F.col("status") == COMPLETED
     assumed = completed & (F.col("fx_rate_source") == FX_ASSUMED_USD)
     zero = F.lit(0).cast(CENTS_TYPE)
@@ -34,7 +34,7 @@ def _order_totals_cents(fct: DataFrame) -> DataFrame:
 def customer_order_totals(fct: DataFrame) -> DataFrame:
     """Per customer id of the facts (orphans and one NULL row included): order count,
     completed value and completed value resting on assumed rates, in US dollars."""
-    t = _order_totals_cents(fct)
+    t = order_totals_cents(fct)
     return t.select(
         "customer_id",
         "total_orders_placed",
@@ -48,16 +48,9 @@ def customer_cohort(signup_date: str = "signup_date"):
     return month_text(parse_datetime(signup_date))
 
 
-def clv_report(dim: DataFrame, fct: DataFrame) -> DataFrame:
-    """One row per dimension customer, also without orders.
-
-    Facts join on equal non-NULL ids, so orphans and NULL-id facts drop out. The rank
-    is 1 + the number of customers with a strictly greater exact lifetime value.
-    """
-    totals = _order_totals_cents(fct)
-    joined = dim.select("customer_id", "full_name", "signup_date").join(
-        totals, "customer_id", "left"
-    )
+def ranked_values(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """The report's figures per dimension customer, with exact sums in ``_ltv`` and ``_assumed``."""
+    joined = dim.select("customer_id", "full_name", "signup_date").join(order_totals_cents(fct), "customer_id", "left")
     zero = F.lit(0).cast(CENTS_TYPE)
     base = joined.select(
         "customer_id",
@@ -67,7 +60,10 @@ def clv_report(dim: DataFrame, fct: DataFrame) -> DataFrame:
         customer_cohort().alias("customer_cohort"),
         F.coalesce("_assumed", zero).alias("_assumed"),
     )
-    ranked = rank_desc(base, "_ltv", "clv_rank")
+    return rank_desc(base, "_ltv", "clv_rank")
+
+
+def report_columns(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "customer_id",
         "full_name",
@@ -79,6 +75,15 @@ def clv_report(dim: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
+def clv_report(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """One row per dimension customer, also without orders.
+
+    Facts join on equal non-NULL ids, so orphans and NULL-id facts drop out. The rank
+    is 1 + the number of customers with a strictly greater exact lifetime value.
+    """
+    return report_columns(ranked_values(dim, fct))
+
+
 def asof_facts(star: Star) -> DataFrame:
     """The order facts re-priced with the latest rate on or before each order date."""
     return convert_usd_asof(star.raw.orders, star.book)

@@ -148,13 +148,6 @@ def order_status_history_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_status_history(extract_source(spark, base_dir, "orders"), read_order_updates(spark, base_dir))
 
 
-def fct_orders_upsert_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    book = RateBook.from_raw(extract_source(spark, base_dir, "rates"))
-    return fct_orders_upsert(
-        extract_source(spark, base_dir, "orders"), read_order_updates(spark, base_dir), book
-    )
-
-
 def profile_update_feed_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_update_feed(extract_source(spark, base_dir, "orders"), read_order_updates(spark, base_dir))
 

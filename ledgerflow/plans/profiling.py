@@ -162,8 +162,7 @@ def profile_currency_values(raw: RawTables) -> DataFrame:
 
 def profile_orphan_orders(raw: RawTables) -> DataFrame:
     """Raw orders whose customer id equals no raw customer id (NULL never matches)."""
-    known = raw.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return raw.orders.join(known, "customer_id", "left_anti").select(
+    return raw.orders.join(raw.customers.select("customer_id"), "customer_id", "left_anti").select(
         "order_id", "customer_id", "total_amount", "currency"
     )
 

@@ -8,6 +8,7 @@ all executors (HDFS, object storage or a shared mount), never a machine-local fo
 from __future__ import annotations
 
 import atexit
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +88,16 @@ def finished_writes(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers n of the folders ``<folder>/<name>=<n>`` that a Spark job wrote completely, in order."""
     jvm = spark.sparkContext._jvm
     marks = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}=*/_SUCCESS")
-    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(m.getPath().getParent().getName().split("=")[1]) for m in fs.globStatus(marks) or [])
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(re.search(rf"/{name}=(-?\d+)/_SUCCESS", str(status))[1]) for status in found or [])
+
+
+def mark_finished(spark: SparkSession, folders: list[str]) -> None:
+    """Mark folders as Spark marks the output of a finished job."""
+    conf, hadoop = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs
+    for folder in folders:
+        marker = hadoop.Path(f"{folder}/_SUCCESS")
+        marker.getFileSystem(conf).createNewFile(marker)
 
 
 def _delete(spark: SparkSession, path: str) -> None:

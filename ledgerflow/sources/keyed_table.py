@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import finished_writes
+from ledgerflow.session import cut_lineage, finished_writes, mark_finished
 
 DELETED = "_deleted"
 VERSION = "_version"
@@ -43,12 +43,21 @@ class KeyedTable:
     def write_batch(self, rows: DataFrame, batch_id: int, version: Column, deleted: Column | None = None) -> None:
         """Write one batch: ``rows`` with the table's columns, a version (larger wins)
         and an optional deletion flag."""
-        out = rows.select(
-            *self.columns,
-            version.alias(VERSION),
-            (deleted if deleted is not None else F.lit(False)).alias(DELETED),
-        )
-        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        self._stored(rows, version, deleted).write.mode("overwrite").parquet(self.batch_path(batch_id))
+
+    def write_batches(self, rows: DataFrame, batch: Column, version: Column, deleted: Column | None = None) -> None:
+        """Write many new batches in one job, by the number in ``batch``; readers see them once all
+        are complete."""
+        table = cut_lineage(self._stored(rows, version, deleted, batch.cast("bigint").alias(BATCH)))
+        table.repartition(BATCH).write.mode("append").partitionBy(BATCH).parquet(self.path)
+        mark_finished(self.spark, [self.batch_path(row[0]) for row in table.select(BATCH).distinct().collect()])
+
+    def _stored(self, rows: DataFrame, version: Column, deleted: Column | None, *more: Column) -> DataFrame:
+        gone = deleted if deleted is not None else F.lit(False)
+        return rows.select(*self.columns, version.alias(VERSION), gone.alias(DELETED), *more)
+
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
 
     def has_batch(self, batch_id: int) -> bool:
         """True when batch ``batch_id`` was written completely (its job committed)."""

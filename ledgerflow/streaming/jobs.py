@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions import ntz_as_utc, parse_datetime, strip_whitespace, utc_date
 from ledgerflow.functions.money import CENTS_TYPE, cents
 from ledgerflow.operators.customers import clean_contacts
-from ledgerflow.operators.orders import clean_orders, convert_to_usd, valid_amount
+from ledgerflow.operators.orders import clean_orders
 from ledgerflow.operators.rates import RateBook
 from ledgerflow.plans.profiling import invalid_amount
+from ledgerflow.plans.stored_facts import change_version, changed_facts
 from ledgerflow.sources.keyed_table import KeyedTable
 from ledgerflow.sources.schemas import (
     CUSTOMER_COLUMNS,
@@ -100,10 +101,6 @@ def start_incremental_order_load(
     return _keyed_sink(facts, table, checkpoint, F.struct(F.col("loaded_at").alias("landed")), mode="append")
 
 
-def fact_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "order_id", FACT_COLUMNS)
-
-
 def start_order_upsert(updates: DataFrame, book: RateBook, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Apply landing order changes to the facts by order id.
 
@@ -111,20 +108,8 @@ def start_order_upsert(updates: DataFrame, book: RateBook, table: KeyedTable, ch
     smaller ``change_seq`` than one already applied) never wins and replays are no-ops.
     A change with an invalid amount deletes the order.
     """
-    cleaned = convert_to_usd(updates, book).withColumn("_valid", valid_amount())
-    return _keyed_sink(
-        cleaned.select(*FACT_COLUMNS, "change_seq", "_valid"),
-        table,
-        checkpoint,
-        change_version(F.lit(True), F.col("change_seq")),
-        ~F.col("_valid"),
-        mode="append",
-    )
-
-
-def change_version(is_change, seq):
-    """Version of an order row: first deliveries rank below every change."""
-    return F.struct(is_change.alias("is_change"), seq.cast("bigint").alias("seq"))
+    version = change_version(F.lit(True), F.col("change_seq"))
+    return _keyed_sink(changed_facts(updates, book), table, checkpoint, version, ~F.col("is_valid"), mode="append")
 
 
 # -- monitors ----------------------------------------------------------------------------

@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import to_money
 from ledgerflow.operators.customers import clean_customers
-from ledgerflow.operators.orders import clean_orders, filter_invalid_amounts
 from ledgerflow.operators.rates import RateBook
-from ledgerflow.session import work_dir
+from ledgerflow.plans.stored_facts import fact_table, store_first_facts
+from ledgerflow.session import cut_lineage, work_dir
 from ledgerflow.sources import extract_source
 from ledgerflow.sources.extract import table_path
 from ledgerflow.sources.keyed_table import KeyedTable
-from ledgerflow.sources.sinks import assert_unique_key
 from ledgerflow.sources.schemas import DIM_CUSTOMER_COLUMNS
 from ledgerflow.streaming.jobs import (
     CUSTOMER_SCHEMA,
     ORDER_SCHEMA,
     UPDATE_SCHEMA,
-    change_version,
-    fact_table,
     landing_stream,
     run_until_caught_up,
     start_clean_orders,
@@ -69,16 +66,15 @@ def stream_order_upsert(spark: SparkSession, base_dir: str, out_dir: str, max_fi
     book = _book(spark, base_dir)
     table = fact_table(spark, f"{out_dir}/fct_orders")
     if not table.has_batch(0):
-        orders = extract_source(spark, base_dir, "orders")
-        assert_unique_key(filter_invalid_amounts(orders.select("order_id", "total_amount")), "order_id", "fct_orders")
-        table.write_batch(clean_orders(orders, book), 0, change_version(F.lit(False), F.lit(None)))
+        store_first_facts(table, extract_source(spark, base_dir, "orders"), book)
     updates = landing_stream(spark, table_path(base_dir, "order_updates"), UPDATE_SCHEMA, max_files_per_batch)
     run_until_caught_up(start_order_upsert(updates, book, table, f"{out_dir}/_checkpoint"))
     return table.read(base_batch=0)
 
 
 def stream_orphan_alerts(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_batch=None) -> DataFrame:
-    dim = clean_customers(extract_source(spark, base_dir, "customers"))
+    # Written once, so that every batch of the stream meets the same customers.
+    dim = cut_lineage(clean_customers(extract_source(spark, base_dir, "customers")).select("customer_id"))
     sink = f"{out_dir}/alerts"
     q = start_orphan_alerts(
         _orders(spark, base_dir, max_files_per_batch), _book(spark, base_dir), dim, sink, f"{out_dir}/_checkpoint"

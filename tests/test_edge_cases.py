@@ -1,7 +1,5 @@
 """Edge cases of the reports: NULL semantics, orphan rules, ties and empty inputs."""
 
-from types import SimpleNamespace
-
 from ledgerflow.operators.customers import clean_customers
 from ledgerflow.operators.orders import clean_orders
 from ledgerflow.operators.rates import RateBook
@@ -71,7 +69,7 @@ def test_empty_inputs_give_empty_tables_and_zero_counts(spark):
     book = RateBook.from_raw(raw.rates)
     fct, dim = clean_orders(raw.orders, book), clean_customers(raw.customers)
     assert clv_report(dim, fct).count() == 0
-    audit = load_audit(SimpleNamespace(raw=raw, dim=dim, fct=fct)).first()
+    audit = load_audit(raw, dim, fct).first()
     assert audit.raw_customer_rows == 0 and audit.valid_orders == 0
 
 
@@ -100,5 +98,5 @@ def test_placeholder_email_counts_real_address(spark):
     raw = _raw(spark, customers=[(1, "A", "unknown@domain.com", "1", "2023-01-01", 0), (2, "B", None, None, None, 1)])
     dim = clean_customers(raw.customers)
     fct = clean_orders(raw.orders, RateBook.from_raw(raw.rates))
-    audit = load_audit(SimpleNamespace(raw=raw, dim=dim, fct=fct)).first()
+    audit = load_audit(raw, dim, fct).first()
     assert audit.placeholder_emails == 2 and audit.missing_phones == 1

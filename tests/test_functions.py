@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import (
     UNKNOWN_EMAIL,
     fill_missing_emails,
+    international_phone,
     is_strict_iso_date,
     normalize_currency,
     parse_datetime,
+    phone_issue,
     round_cents,
     standardize_phone,
 )
@@ -110,3 +112,13 @@ def test_local_times_read_as_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == 1678588200250000
+
+
+def test_phone_numbers_come_out_the_same_however_they_are_written(spark):
+    # Made-up numbers for the test.
+    local = ["2025550143", "(202) 555-0143", "1 202.555.0143", "+1 202 555 0143", "２０２-٥٥٥-０１٤٣", "𝟐𝟎𝟐 555 0143", "12025550143+"]
+    assert _apply(spark, international_phone, local) == ["+12025550143"] * len(local)
+    assert _apply(spark, international_phone, ["+49 30 1234", "+4930123", "(+49) 301 2345", "20255501439", "+" + "1" * 16, None]) == [
+        "+49301234", None, "+493012345", None, None, None]
+    assert _apply(spark, phone_issue, [None, "\u3000", "12 ext", "1٢г", "-", "12", "2025550143"]) == [
+        "missing", "missing", "contains letters", "contains letters", "wrong length", "wrong length", None]

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from ledgerflow.plans import audits, clv, customer_analytics, feed, profiling, revenue
-from ledgerflow.plans.star import star_at
+from ledgerflow.plans.star import Star, star_at
+from ledgerflow.sources import RawTables, load_raw_tables
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -39,3 +40,29 @@ def test_fact_scan_gets_pushed_filters_and_pruned_columns(spark, data_dir):
     assert "BroadcastHashJoin" in plan
     scan = [line for line in plan.splitlines() if "shop_orders" in line and "ReadSchema" in line][0]
     assert "status" not in scan and "loaded_at" not in scan
+
+
+def test_a_customer_with_very_many_orders_is_split(spark, data_dir, tmp_path):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.files.maxPartitionBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    raw = load_raw_tables(spark, os.path.join(data_dir, "sf0.01"))
+    # Spark splits a partition by the tasks that wrote to it, so the orders must come from several.
+    raw.orders.repartition(16).write.parquet(str(tmp_path / "orders"))
+    star = Star(RawTables(raw.customers, spark.read.parquet(str(tmp_path / "orders")), raw.rates))
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        reports = [audits.orphan_audit(star), profiling.profile_orphan_orders(star.raw), customer_analytics.orders_before_signup(star.dim, star.fct)]
+        for report in reports:
+            report.collect()
+            assert "skew=true" in _plan(report)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
