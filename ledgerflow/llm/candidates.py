@@ -49,27 +49,54 @@ def _open_items(members: DataFrame, found: DataFrame) -> DataFrame:
     return items
 
 
+# Each item marks its elements in a map of this many 64-bit words, by hash.
+MAP_WORDS = 16
+
+
+def _maps(owned: DataFrame) -> DataFrame:
+    """For each item its map of elements (_map0, ...) and the smallest share of an element."""
+    place = F.pmod(F.xxhash64("element"), F.lit(64 * MAP_WORDS))
+    bit, word = F.expr("shiftleft(1L, cast(_place % 64 AS INT))"), F.floor(F.col("_place") / 64)
+    words = [F.bit_or(F.when(word == w, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"map{w}") for w in range(MAP_WORDS)]
+    return owned.withColumn("_place", place).groupBy(F.col("item").alias("_owner")).agg(F.min("share").alias("unit"), *words)
+
+
+def _apart(side: str, other: str) -> Column:
+    """At least this share of one item's elements is missing from the other: each mark that only the
+    first has comes from an element that the other lacks."""
+    own = [F.bit_count(F.col(f"{side}map{w}").bitwiseAND(F.bitwise_not(f"{other}map{w}"))) for w in range(MAP_WORDS)]
+    return sum(own[1:], own[0]) * F.col(f"{side}unit")
+
+
+def _most(x: Column, y: Column) -> Column:
+    """The greatest similarity of two items that lack at least the shares x and y of each other."""
+    return (1 - x) * (1 - y) / (1 - x * y)
+
+
 def _meet_by_rarest(items: DataFrame, elements: DataFrame, least: float) -> DataFrame:
     """Distinct pairs (a, b) of different components, among them all whose similarity is at least ``least``.
 
-    Elements are put in one order for all items, rare ones first. If the first element that
-    two items share has the shares x and y of their elements before it, they have at most
-    1 - x and 1 - y in common, and a similarity of (1 - x)(1 - y) / (1 - xy) at most.
+    Elements are put in one order for all items, rare ones first. Two items whose first common
+    element has the shares x and y of their elements before it lack these shares of each other.
+    Maps of their elements show what else they lack. Pairs that can't be similar then never meet,
+    so a large group of texts that are close, but not close enough, costs few pairs.
     """
     least -= 1e-6  # for rounding
     owned = cut_lineage(elements.join(items, elements["item"] == items["_item"]).select("item", "component", "element", "share"))
     counts = cut_lineage(owned.groupBy(F.col("element").alias("_e")).agg(F.count(F.lit(1)).alias("count")))
     order = Window.partitionBy("item").orderBy("count", "element").rowsBetween(Window.unboundedPreceding, -1)
     ranked = owned.join(counts, owned["element"] == counts["_e"]).withColumn("before", F.coalesce(F.sum("share").over(order), F.lit(0.0)))
-    first = cut_lineage(ranked.where((F.col("count") > 1) & (F.col("before") <= 1 - least)).select("item", "component", "element", "before"))
+    early = ranked.where((F.col("count") > 1) & (F.col("before") <= 1 - least)).select("item", "component", "element", "before")
+    maps = _maps(owned)
+    first = cut_lineage(early.join(maps, early["item"] == maps["_owner"]).drop("_owner"))
     # Of two items in different components, one is outside the element's largest component.
     sizes = first.groupBy("element", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = cut_lineage(sizes.groupBy(F.col("element").alias("_e")).agg(F.max_by("component", F.struct("size", "component")).alias("_largest")))
     outside = first.join(largest, first["element"] == largest["_e"]).where("component <> _largest")
-    outside = cut_lineage(outside.select(F.col("item").alias("_i"), F.col("component").alias("_c"), F.col("element").alias("_e"), F.col("before").alias("_before")))
-    most = (1 - F.col("before")) * (1 - F.col("_before")) / (1 - F.col("before") * F.col("_before"))
-    met = first.join(outside, (first["element"] == outside["_e"]) & (F.col("component") != F.col("_c")) & (most >= least))
-    pairs = cut_lineage(met.select(F.least("item", "_i").alias("a"), F.greatest("item", "_i").alias("b")).distinct())
+    outside = cut_lineage(outside.select(*[F.col(c).alias(f"_{c}") for c in first.columns]))
+    similar = (_most(F.col("before"), F.col("_before")) >= least) & (_most(_apart("", "_"), _apart("_", "")) >= least)
+    met = first.join(outside, (first["element"] == outside["_element"]) & (F.col("component") != F.col("_component")) & similar)
+    pairs = cut_lineage(met.select(F.least("item", "_item").alias("a"), F.greatest("item", "_item").alias("b")).distinct())
     drop_scratch(owned, counts, first, largest, outside)
     return pairs
 
