@@ -11,7 +11,9 @@ what comes after them as personal data of the same kind, whatever its form.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,8 +24,10 @@ from ledgerflow.llm.common import text_hash, whole_text
 from ledgerflow.session import cut_lineage, drop_scratch
 
 KINDS = ("email", "ip", "card", "phone")
-# Different seeds a pattern must precede, the score it needs and the rounds of scoring.
+# Different seeds a pattern must precede, the share of its occurrences that must lead to seeds
+# for it to be scored at all, the score it needs and the rounds of scoring.
 SUPPORT = 5
+SEED_SHARE = 0.2
 CONFIDENCE = 0.7
 ROUNDS = 3
 # The most patterns that are sent to all tasks; further ones take further passes.
@@ -62,7 +66,8 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all matches, by start and then in the order of the kinds."""
     spans = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             spans.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -131,6 +136,22 @@ def whole_hits(text: str, patterns: frozenset[str]) -> list[tuple[int, int, str]
     return [(start, ends.get(start, end), pattern) for start, end, pattern in hits]
 
 
+def _occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
+    """(pattern, total): how often each pattern occurs in front of a word. Each task adds up its own
+    texts, so word pairs as common as "of the" cost one row a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Counter[str] = Counter()
+        for batch in batches:
+            for value in batch.column(0):
+                low = _WORD.findall((value.as_py() or "").lower())
+                totals.update(pair for pair in map(" ".join, zip(low, low[1:])) if pair in shared.value)
+        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())], ["pattern", "n"])
+
+    return docs.select("text").mapInArrow(count, "pattern string, n bigint").groupBy("pattern").agg(F.sum("n").alias("total"))
+
+
 def _followers(docs: DataFrame, patterns: list[str]) -> DataFrame:
     """(doc_id, text_hash, start, end, pattern, value) of what follows the patterns."""
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
@@ -165,6 +186,13 @@ def score_patterns(seeds: DataFrame, followers: DataFrame, rounds: int = ROUNDS)
     return patterns
 
 
+def _in_passes(docs: DataFrame, patterns: DataFrame, search: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame | None:
+    """What ``search`` finds for all patterns, a bounded number of them at a time; None without any."""
+    names = [r.pattern for r in patterns.orderBy("pattern").toLocalIterator()]
+    passes = [search(docs, names[i : i + PATTERNS_PER_PASS]) for i in range(0, len(names), PATTERNS_PER_PASS)]
+    return cut_lineage(reduce(DataFrame.unionByName, passes)) if passes else None
+
+
 def find_personal_data(docs: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """One row per document: (doc_id, text_hash, rule_spans, learned_spans).
 
@@ -176,14 +204,14 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, confidence: floa
     seeds = found.select(F.inline("spans")).where("pattern is not null").select("pattern", "kind", "value")
     common = seeds.groupBy("pattern", "kind").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= support)
     common = cut_lineage(common.select("pattern").distinct())
-    names = [r.pattern for r in common.orderBy("pattern").toLocalIterator()]
-    learned = None
-    if names:
-        passes = [_followers(docs, names[i : i + PATTERNS_PER_PASS]) for i in range(0, len(names), PATTERNS_PER_PASS)]
-        followers = passes[0]
-        for more in passes[1:]:
-            followers = followers.unionByName(more)
-        followers = cut_lineage(followers)
+    totals = _in_passes(docs, common, _occurrences)
+    learned, followers = None, None
+    if totals is not None:
+        led = seeds.groupBy(F.col("pattern").alias("_led")).agg(F.count(F.lit(1)).alias("seeds"))
+        common = totals.join(led, totals["pattern"] == led["_led"]).where(F.col("seeds") >= SEED_SHARE * F.col("total"))
+        common = cut_lineage(common.select("pattern"))
+        followers = _in_passes(docs, common, _followers)
+    if followers is not None:
         kept = seeds.join(common, "pattern", "left_semi")
         good = score_patterns(kept, followers).where(F.col("score") >= confidence).withColumnRenamed("pattern", "_p")
         hits = followers.join(good, followers["pattern"] == good["_p"])
