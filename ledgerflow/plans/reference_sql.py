@@ -28,7 +28,11 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The statement for report ``name``, with shared definitions expanded."""
-    text = _read(name)
+    return expand(_read(name))
+
+
+def expand(text: str) -> str:
+    """A statement with its ``{star}`` or ``{star_latest}`` written out."""
     star = _strip_comments(_read("star"))
     if "{star_latest}" in text:
         latest = _strip_comments(_read("latest_orders"))
