@@ -25,7 +25,7 @@ from ledgerflow.plans.star import star_at
 from ledgerflow.session import work_dir
 from ledgerflow.sources import extract_source, require_columns
 from ledgerflow.sources.schemas import CUSTOMER_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
-from ledgerflow.sources.sinks import assert_unique_key, clustered, write_counted
+from ledgerflow.sources.sinks import assert_unique_key, clustered, write_bucketed, write_counted
 
 
 def require_columns_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,6 +119,12 @@ def load_clustered_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_bucketed_at(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+    """Write the order facts as a catalog table bucketed by customer and read them back."""
+    facts = star_at(spark, base_dir).fct.select(*FACT_COLUMNS)
+    return write_bucketed(facts, "fct_orders_by_customer", "customer_id", buckets, work_dir(spark, "load_bucketed"))
+
+
 def load_csv_fallback_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer dimension through the CSV export, read back."""
     return csv_fallback_export(spark, base_dir, work_dir(spark, "load_csv_fallback"))

@@ -62,6 +62,17 @@ def clustered(df: DataFrame, key: str, tiebreak: str | None = None) -> DataFrame
     return df.hint("rebalance", key).sortWithinPartitions(*cols)
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Replace the catalog table ``table``, stored in ``path``, by ``df`` in ``buckets`` files by ``key``.
+
+    Totals per key, and joins of tables with the same buckets, then need no shuffle. All rows of a
+    key share a file, so choose the clustered layout instead where one key holds most rows.
+    """
+    files = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    files.mode("overwrite").option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with a CSV export (header line, exact round trip)."""
     return write_counted(df, path, "csv", **CSV_WRITE_OPTIONS)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerflow.plans import audits, clv, customer_analytics, feed, profiling, revenue
+from ledgerflow.plans import audits, clv, customer_analytics, feed, profiling, revenue, steps
 from ledgerflow.plans.star import Star, star_at
 from ledgerflow.sources import RawTables, load_raw_tables
 
@@ -66,3 +66,11 @@ def test_a_customer_with_very_many_orders_is_split(spark, data_dir, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_totals_of_bucketed_facts_need_no_shuffle(spark, data_dir):
+    facts = steps.load_bucketed_at(spark, os.path.join(data_dir, "sf0.001"), buckets=8)
+    totals = clv.customer_order_totals(facts)
+    wanted = clv.customer_order_totals_at(spark, os.path.join(data_dir, "sf0.001"))
+    assert sorted(map(repr, totals.collect())) == sorted(map(repr, wanted.collect()))
+    assert "Exchange" not in _plan(totals)
