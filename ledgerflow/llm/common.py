@@ -31,6 +31,14 @@ def unit_hash(key: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(bits, 11).cast("double") / F.lit(float(2**53))
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def one_row_each(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each combination of ``keys``: the first by the other plain columns.
 
@@ -40,7 +48,8 @@ def one_row_each(rows: DataFrame, keys: list[str]) -> DataFrame:
     plain = ("string", "bigint", "int", "double", "float", "boolean", "date", "timestamp", "smallint", "tinyint")
     order = [F.col(f"`{c}`") for c, kind in rows.dtypes if c not in (*keys, "text") and kind in plain]
     window = Window.partitionBy(*keys).orderBy(*(order or [F.col(f"`{keys[0]}`")]))
-    return rows.withColumn("_nth", F.row_number().over(window)).where("_nth = 1").drop("_nth")
+    nth = free_name(rows, "_nth")
+    return rows.withColumn(nth, F.row_number().over(window)).where(F.col(nth) == 1).drop(nth)
 
 
 def text_hash() -> Column:
@@ -54,7 +63,8 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     are shuffled once.
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    rows = one_row_each(docs.withColumns({"_hash": text_hash(), "_key": key}), ["_hash", "_key"])
+    hashed, keyed = free_name(docs, "_hash"), free_name(docs, "_key")
+    rows = one_row_each(docs.withColumns({hashed: text_hash(), keyed: key}), [hashed, keyed])
     names = chosen.select(F.col("text_hash").alias("_h"), key.alias("_k"))
-    kept = rows.join(names, (rows["_hash"] == names["_h"]) & (rows["_key"] == names["_k"]), "left_semi")
+    kept = rows.join(names, (rows[hashed] == names["_h"]) & (rows[keyed] == names["_k"]), "left_semi")
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

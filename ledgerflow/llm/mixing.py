@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import WORD, unit_hash, whole_text
+from ledgerflow.llm.common import WORD, free_name, unit_hash, whole_text
 from ledgerflow.session import cut_lineage, drop_scratch
 
 WEIGHTS = (3, 1, 2)
@@ -150,13 +150,14 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: fl
     (replaced if ``docs`` has it).
     """
     sizes = cut_lineage(docs.select("doc_id", "source", document_size().alias("size")))
+    of_source, size, times = (free_name(docs, name) for name in ("_figures", "_size", "_copies"))
     figures = source_figures(sizes, weights, share, most).select(
-        F.struct("source", "mean_size", "tilt", "shift").alias("_figures")
+        F.struct("source", "mean_size", "tilt", "shift").alias(of_source)
     )
     drop_scratch(sizes)
-    joined = docs.join(figures, docs["source"].eqNullSafe(F.col("_figures.source")))
+    joined = docs.join(figures, docs["source"].eqNullSafe(F.col(f"{of_source}.source")))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    sized = joined.select(*columns, "_figures", document_size().alias("_size"))
-    copies = _copies("_size", F.col("_figures.shift"), most, "_figures.")
-    repeated = sized.withColumn("_copies", copies).where("_copies > 0")
-    return repeated.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    sized = joined.select(*columns, of_source, document_size().alias(size))
+    copies = _copies(size, F.col(f"{of_source}.shift"), most, f"{of_source}.")
+    repeated = sized.withColumn(times, copies).where(F.col(times) > 0)
+    return repeated.select(*columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias("copy"))

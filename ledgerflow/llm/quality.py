@@ -122,5 +122,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
 def keep_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score reaches the threshold, all columns unchanged."""
     weights = fit(docs, labels)
-    scored = docs.withColumn("_score", scorer(docs, weights)(F.col("text")))
-    return scored.where(F.col("_score") >= THRESHOLD).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.where(scorer(docs, weights)(F.col("text")) >= THRESHOLD)
