@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precision of one amount in cents; a sum of these widens to decimal(30, 2).
-CENTS_TYPE = "decimal(20,2)"
+# Precision of one amount in cents, wide enough for any amount below 1e26; a sum of these
+# widens to decimal(38, 2).
+CENTS_TYPE = "decimal(28,2)"
 
 
 def _col(c: Column | str) -> Column:

@@ -27,7 +27,7 @@ ORDER_STATE_COLUMNS = [
 ]
 
 
-def _distinct_changes(updates: DataFrame) -> DataFrame:
+def distinct_changes(updates: DataFrame) -> DataFrame:
     """One row per (order, change_seq): replayed feed rows are equal, keep one.
 
     Only the feed is shuffled here; it is small next to the first deliveries.
@@ -43,7 +43,7 @@ def order_latest_state(orders: DataFrame, updates: DataFrame) -> DataFrame:
     ``change_seq`` above a smaller one, a later landing above an earlier duplicate).
     """
     first = orders.select(*ORDER_STATE_COLUMNS, F.lit(None).cast("bigint").alias("change_seq"))
-    rows = first.unionByName(_distinct_changes(updates))
+    rows = first.unionByName(distinct_changes(updates))
     key = F.struct(
         F.col("change_seq").isNotNull().alias("is_change"),
         F.col("change_seq").alias("seq"),
@@ -74,7 +74,7 @@ def order_status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("status", "loaded_at"), "loaded_at").alias("_v"))
         .select("order_id", "_v.status", "_v.loaded_at", F.lit(None).cast("bigint").alias("change_seq"))
     )
-    later = _distinct_changes(updates).select("order_id", "status", "loaded_at", "change_seq")
+    later = distinct_changes(updates).select("order_id", "status", "loaded_at", "change_seq")
     rows = first.unionByName(later)
     w = Window.partitionBy("order_id").orderBy(F.col("change_seq").asc_nulls_first())
     prev = rows.withColumn("from_status", F.lag("status").over(w)).withColumn(

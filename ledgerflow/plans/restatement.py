@@ -50,7 +50,7 @@ def _completed(facts: DataFrame) -> DataFrame:
 
 def _entry(month: str, **amounts):
     """What one order, or one month, adds to each part of the statement."""
-    parts = [amounts.get(p, F.lit(0)).cast("decimal(32,2)").alias(p) for p in PARTS]
+    parts = [amounts.get(p, F.lit(0)).cast("decimal(38,2)").alias(p) for p in PARTS]
     return F.struct(F.col(month).alias("month"), *parts)
 
 

@@ -21,7 +21,7 @@ from ledgerflow.session import finished_writes, work_dir
 from ledgerflow.sources import extract_source, read_order_updates
 from ledgerflow.sources.keyed_table import DELETED, KeyedTable
 
-FIGURES = {"total_orders_placed": "bigint", "_ltv": "decimal(30,2)", "_assumed": "decimal(30,2)"}
+FIGURES = {"total_orders_placed": "bigint", "_ltv": "decimal(38,2)", "_assumed": "decimal(38,2)"}
 
 
 @dataclass(frozen=True)

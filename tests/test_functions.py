@@ -17,6 +17,7 @@ from ledgerflow.functions import (
     standardize_phone,
 )
 from ledgerflow.functions.dates import ntz_epoch_micros
+from ledgerflow.functions.money import sum_cents
 
 
 def _apply(spark, fn, values, dtype="string"):
@@ -122,3 +123,8 @@ def test_phone_numbers_come_out_the_same_however_they_are_written(spark):
         "+49301234", None, "+493012345", None, None, None]
     assert _apply(spark, phone_issue, [None, "\u3000", "12 ext", "1٢г", "-", "12", "2025550143"]) == [
         "missing", "missing", "contains letters", "contains letters", "wrong length", "wrong length", None]
+
+
+def test_very_large_amounts_are_summed_exactly(spark):
+    amounts = spark.createDataFrame([(1e19,), (1e19,), (0.25,)], "amount double")
+    assert str(amounts.agg(sum_cents("amount")).first()[0]) == "20000000000000000000.25"
