@@ -19,6 +19,9 @@ WORDS = CLASSES * PER_CLASS
 END, OTHER = 0, 1
 WINDOW = 32
 MOST_LANES = 512
+# Lanes that learn side by side at most, and the steps that a pass should have before it uses more lanes.
+LEARNING_LANES = 128
+STEPS = 100
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -66,9 +69,10 @@ def lanes(texts: list[np.ndarray], most: int = MOST_LANES) -> tuple[np.ndarray,
     return ids, owner
 
 
-def _steps(model: dict, read: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list]:
-    """States before each prediction of a window, and what the way back needs."""
-    states, kept = np.empty((*read.shape, HIDDEN), dtype=np.float32), []
+def _steps(model: dict, read: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """States before each prediction of a window, and what the way back needs: the state
+    before each step, both gates, the new state and what came from the old one."""
+    states, kept = np.empty((*read.shape, HIDDEN), dtype=np.float32), np.empty((5, *read.shape, HIDDEN), dtype=np.float32)
     inputs, weights = model["words"][read], model["state"]
     for t in range(len(read)):
         h = h * ~fresh[t][:, None]
@@ -76,7 +80,8 @@ def _steps(model: dict, read: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> t
         gates = _sigmoid(inputs[t, :, : 2 * HIDDEN] + inner[:, : 2 * HIDDEN])
         keep, use = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(inputs[t, :, 2 * HIDDEN :] + use * inner[:, 2 * HIDDEN :])
-        kept.append((h, keep, use, new, inner[:, 2 * HIDDEN :]))
+        for place, part in zip(kept, (h, keep, use, new, inner[:, 2 * HIDDEN :])):
+            place[t] = part
         h = new + keep * (h - new)
         states[t] = h
     return states, kept
@@ -127,43 +132,48 @@ def _gradients(model: dict, read, fresh, goal, used, h) -> tuple[dict[str, np.nd
     by_class[rows, classes] -= 1
     grads["class"], grads["class_bias"] = flat.T @ by_class, by_class.sum(axis=0)
     towards = by_class @ model["class"].T
-    for c in np.unique(classes):
-        own = np.flatnonzero(classes == c)
+    order = np.argsort(classes, kind="stable")
+    ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(ends)):
+        own = order[ends[c] : ends[c + 1]]
         by_word = np.exp(_log_softmax(flat[own] @ model["word"][c] + model["word_bias"][c]))
         by_word[np.arange(len(own)), places[own]] -= 1
         grads["word"][c], grads["word_bias"][c] = flat[own].T @ by_word, by_word.sum(axis=0)
         towards[own] += by_word @ model["word"][c].T
     back[used] = towards
-    later = np.zeros_like(h)
+    before, keep, use, new, inner = kept
+    # How much each gate's input and the new state's move with the state after the step.
+    by_new = (1 - keep) * (1 - new * new)
+    slopes = np.concatenate([(before - new) * keep * (1 - keep), by_new * inner * use * (1 - use), by_new, by_new * use], axis=2)
+    moves = np.empty((*read.shape, 4, HIDDEN), dtype=np.float32)
+    slopes, inside = slopes.reshape(moves.shape), np.empty((*read.shape, 3 * HIDDEN), dtype=np.float32)
+    later, back_weights = np.zeros_like(h), np.ascontiguousarray(model["state"].T)
     for t in range(len(read) - 1, -1, -1):
-        before, keep, use, new, inner = kept[t]
         d = back[t] + later
-        d_new = d * (1 - keep) * (1 - new**2)
-        d_keep = d * (before - new) * keep * (1 - keep)
-        d_use = d_new * inner * use * (1 - use)
-        outside = np.hstack([d_keep, d_use, d_new])
-        inside = np.hstack([d_keep, d_use, d_new * use])
-        np.add.at(grads["words"], read[t], outside)
-        grads["state"] += before.T @ inside
-        later = (d * keep + inside @ model["state"].T) * ~fresh[t][:, None]
+        np.multiply(slopes[t], d[:, None], out=moves[t])
+        inside[t] = moves[t][:, (0, 1, 3)].reshape(len(d), -1)
+        later = (d * keep[t] + inside[t] @ back_weights) * ~fresh[t][:, None]
+    outside = moves[:, :, :3].reshape(-1, 3 * HIDDEN)
+    grads["state"] = before.reshape(-1, HIDDEN).T @ inside.reshape(-1, 3 * HIDDEN)
+    order = np.argsort(read, axis=None, kind="stable")
+    words, starts = np.unique(read.ravel()[order], return_index=True)
+    grads["words"][words] = np.add.reduceat(outside[order], starts)
     return {k: g / max(len(goal), 1) for k, g in grads.items()}, states[-1]
 
 
-def train(counts: np.ndarray, texts: list[np.ndarray], passes: int = 2, rate: float = 0.01, side_by_side: int = 32) -> dict[str, np.ndarray]:
-    """Learn from texts by backpropagation through each window, with Adam steps."""
-    model = start(counts)
+def train(model: dict[str, np.ndarray], texts: list[np.ndarray], rate: float = 0.02) -> dict[str, np.ndarray]:
+    """``model`` after one pass over ``texts``: backpropagation through each window, with Adam steps."""
     if not texts:
         return model
+    model = dict(model)
     mean, square = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
-    step = 0
-    ids, owner = lanes(texts, side_by_side)
-    for _ in range(passes):
-        h = np.zeros((ids.shape[1], HIDDEN), dtype=np.float32)
-        for read, fresh, goal, whose in _windows(ids, owner):
-            grads, h = _gradients(model, read, fresh, goal, whose >= 0, h)
-            step += 1
-            for k, g in grads.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g**2 - square[k])
-                model[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+    # Few texts are laid out in fewer lanes, so that there still are steps to learn from.
+    ids, owner = lanes(texts, int(np.clip(sum(map(len, texts)) // (STEPS * WINDOW), 8, LEARNING_LANES)))
+    h = np.zeros((ids.shape[1], HIDDEN), dtype=np.float32)
+    for step, (read, fresh, goal, whose) in enumerate(_windows(ids, owner), 1):
+        grads, h = _gradients(model, read, fresh, goal, whose >= 0, h)
+        for k, g in grads.items():
+            mean[k] += 0.1 * (g - mean[k])
+            square[k] += 0.01 * (g * g - square[k])
+            model[k] = model[k] - rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
     return model

@@ -2,7 +2,11 @@
 
 The recurrent model knows about a thousand frequent words and says how likely each of
 them, or some other word, comes next. Which other word it is follows from its count in all
-training texts. The model learns from a bounded sample; the counts cover everything.
+training texts.
+
+The recurrent model learns from every training text. They are dealt out to a few rounds; in
+each, every task goes on from the same weights with the texts it holds, and the mean of what
+the tasks learned, weighted by words, begins the next round.
 
 One pass over the texts scores them and hands out their rarer words, packed into arrays by
 ranges of the word's hash. One task per range then counts its words and returns each
@@ -22,11 +26,16 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import gru
 from ledgerflow.llm.common import in_fold, unit_hash
 from ledgerflow.llm.tokens import LOWER, WORDS, byte_arrays, token_hashes
-from ledgerflow.session import cut_lineage
-
-# The most texts, and words of these, that the recurrent model learns from.
-SAMPLE_DOCS = 1_000
-SAMPLE_WORDS = 400_000
+from ledgerflow.session import cut_lineage, drop_scratch
+
+# Passes over parts of the training texts, after each of which the tasks' weights are averaged.
+ROUNDS = 4
+# Words that a task lays out at once to learn from, and weights that one task averages.
+WORDS_AT_ONCE = 2_000_000
+AVERAGED_AT_ONCE = 64
+# A word is looked at for the vocabulary where it makes up this share of a batch of texts, so
+# the counts that choose the vocabulary are too low by at most this share of all words.
+LEAST_SHARE = 1 / 50_000
 # Characters of text whose rarer words one task counts.
 RANGE_CHARS = 32_000_000
 TEXTS_AT_ONCE = 4_000
@@ -41,33 +50,83 @@ def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at + 2, gru.OTHER).astype(np.int16)
 
 
-def _learn(table: pa.Table) -> pa.Table:
-    table = table.take(pa.array(np.argsort(table["draw"].to_numpy(), kind="stable")))
-    texts, left = [], SAMPLE_WORDS
-    for text in byte_arrays(table["text"].combine_chunks()):
-        hashes = token_hashes(text, WORDS, LOWER)
-        if len(hashes) <= left:
-            texts.append(hashes)
-            left -= len(hashes)
-    words, counts = np.unique(np.concatenate(texts or [np.empty(0, np.uint64)]), return_counts=True)
-    vocabulary = np.sort(words[np.argsort(-counts, kind="stable")[: gru.WORDS - 2]])
-    closed = [np.append(word_ids(t, vocabulary), np.int16(gru.END)) for t in texts]
-    seen = np.bincount(np.concatenate(closed or [np.empty(0, np.int16)]), minlength=gru.WORDS)
-    model = gru.train(seen, closed) | {"vocabulary": vocabulary}
-    return pa.table({"name": list(model), "data": pa.array([v.tobytes() for v in model.values()], pa.binary())})
+def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frequent words of each batch with their counts; NULL stands for all its other words."""
+    for batch in batches:
+        hashes = [token_hashes(text, WORDS, LOWER) for text in byte_arrays(batch["text"])]
+        words, counts = np.unique(np.concatenate(hashes or [np.empty(0, np.uint64)]), return_counts=True)
+        often = counts >= counts.sum() * LEAST_SHARE
+        found = pa.array([*words[often].view(np.int64), None], pa.int64())
+        yield pa.RecordBatch.from_pydict({"word": found, "n": np.append(counts[often], counts[~often].sum())})
+
+
+def _known_ids(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (word_ids(token_hashes(text, WORDS, LOWER), shared.value) for text in byte_arrays(batch["text"]))
+            closed = pa.array([np.append(ids, np.int16(gru.END)).tobytes() for ids in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["round"], closed], names=["round", "ids"])
+
+    return run
+
+
+def _pack(model: dict[str, np.ndarray]) -> bytes:
+    return b"".join(weights.tobytes() for weights in model.values())
+
+
+def _unpack(data: bytes, shapes: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    ends = np.cumsum([w.size for w in shapes.values()])
+    parts = np.split(np.frombuffer(data, np.float32), ends[:-1])
+    return {name: part.reshape(w.shape) for (name, w), part in zip(shapes.items(), parts)}
+
+
+def _learn(shared, rate: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, texts, waiting, learned = shared.value, [], 0, 0
+        for ids in (np.frombuffer(i.as_py(), np.int16) for batch in batches for i in batch["ids"]):
+            texts.append(ids)
+            waiting += len(ids)
+            if waiting >= WORDS_AT_ONCE:
+                model, texts, waiting, learned = gru.train(model, texts, rate), [], 0, learned + waiting
+        if learned + waiting:
+            yield pa.RecordBatch.from_pydict({"n": [learned + waiting], "weights": [_pack(gru.train(model, texts, rate))]})
+
+    return run
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, weights = 0, 0.0
+    for n, data in ((n.as_py(), data.as_py()) for batch in batches for n, data in zip(batch["n"], batch["weights"])):
+        total, weights = total + n, weights + n * np.frombuffer(data, np.float32).astype(float)
+    if total:
+        yield pa.RecordBatch.from_pydict({"n": [total], "weights": [(weights / total).astype(np.float32).tobytes()]})
 
 
 def fit(texts: DataFrame) -> dict[str, np.ndarray]:
-    """The recurrent model and its vocabulary, from a sample of ``texts`` (doc_id, text)."""
-    count = texts.count()
-    drawn = texts.select("text", unit_hash("doc_id", 11).alias("draw")).where(F.col("draw") <= min(1.0, 2 * SAMPLE_DOCS / max(count, 1)))
-    sample = drawn.orderBy("draw").limit(SAMPLE_DOCS).withColumn("model", F.lit(0))
-    found = {r.name: r.data for r in sample.groupBy("model").applyInArrow(_learn, "name string, data binary").collect()}
-    shapes = gru.start(np.zeros(gru.WORDS))
-    if not found:
-        return shapes | {"vocabulary": np.empty(0, np.uint64)}
-    model = {k: np.frombuffer(found[k], v.dtype).reshape(v.shape) for k, v in shapes.items()}
-    return model | {"vocabulary": np.frombuffer(found["vocabulary"], np.uint64)}
+    """The recurrent model and its vocabulary, from all of ``texts`` (doc_id, text)."""
+    broadcast, packed = texts.sparkSession.sparkContext.broadcast, "n long, weights binary"
+    counts = cut_lineage(texts.select("text").mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    chosen = counts.where("word is not null").orderBy(F.desc("n"), "word").limit(gru.WORDS - 2).collect()
+    found = sorted((r.word % 2**64, r.n) for r in chosen)
+    vocabulary = np.array([word for word, _ in found], np.uint64)
+    seen = np.zeros(gru.WORDS)
+    seen[2 : len(found) + 2] = [n for _, n in found]
+    seen[gru.OTHER] = (counts.agg(F.sum("n")).first()[0] or 0) - seen.sum()
+    seen[gru.END] = texts.count()
+    model = gru.start(seen)
+
+    dealt = texts.select("text", F.floor(unit_hash("doc_id", 11) * ROUNDS).cast("int").alias("round"))
+    known = cut_lineage(dealt.mapInArrow(_known_ids(broadcast(vocabulary)), "round int, ids binary"))
+    for n in range(ROUNDS):
+        learned = cut_lineage(known.where(F.col("round") == n).select("ids").mapInArrow(_learn(broadcast(model), 0.02 / (n + 1) ** 0.5), packed))
+        tasks = learned.count()
+        while tasks > 1:
+            tasks = -(-tasks // AVERAGED_AT_ONCE)
+            learned = cut_lineage(learned.repartition(tasks).mapInArrow(_average, packed))
+        for row in learned.collect():  # one row, none if the round had no texts
+            model = _unpack(row.weights, model)
+    drop_scratch(counts, known)
+    return model | {"vocabulary": vocabulary}
 
 
 # A row has either the figures of one text or the rarer words of one range.
