@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import text_hash, whole_text
 
-# Seven of ten words count in each mask.
-MASKS = ("1110010111", "1101101011", "1011110101")
+# Six of ten words count in each mask. Wherever two words of a stretch are replaced, one of the
+# masks fits into the stretch without meeting them.
+MASKS = ("1110100101", "1001110011")
 SPAN = 10
 STRETCH = 13
 # Windows of a text that are laid out at once.

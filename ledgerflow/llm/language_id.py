@@ -45,14 +45,18 @@ def letters(text: np.ndarray) -> np.ndarray:
 def learn_dictionaries(docs: DataFrame, sample: int = SAMPLE_DOCS) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, most frequent first, from at most ``sample``
     documents drawn by their ids. Texts that are NULL or have no letter teach nothing."""
-    known = docs.where("lang is not null and text is not null").select("lang", "text", unit_hash("doc_id", 7).alias("draw"))
+    known = docs.where("lang is not null and text is not null").select(
+        "lang", "text", unit_hash("doc_id", 7).alias("draw"), unit_hash("doc_id", 8).alias("place")
+    )
     counts = known.groupBy("lang").count().collect()
     if not counts:
         return {}
     # A draw low enough to leave about four times the documents needed of each language.
     enough = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, 4.0 * sample / r["count"]))])
     likely = known.where(F.col("draw") <= enough[F.col("lang")]).where(F.col("text").rlike(r"\p{L}"))
-    pieces = likely.select("lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"), "draw")
+    # A piece from anywhere in the text: openings are often alike or in another language.
+    start = F.floor(F.col("place") * F.greatest(F.length("text") - SAMPLE_BYTES + 1, F.lit(1))).cast("int") + 1
+    pieces = likely.select("lang", F.substr("text", start, F.lit(SAMPLE_BYTES)).alias("text"), "draw")
     first = Window.partitionBy("lang").orderBy("draw", "text")
     drawn = pieces.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= sample)
     texts: dict[str, list[str]] = {r.lang: [] for r in sorted(counts, key=lambda r: (-r["count"], r.lang))}

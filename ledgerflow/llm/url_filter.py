@@ -1,7 +1,7 @@
 """URL filtering by host and path rules.
 
-A URL is expanded into expressions: every suffix of its host at a label boundary,
-combined with every prefix of its path that is as long as some rule's path. Expressions
+A URL is expanded into expressions: every suffix of its host with as many labels as some
+rule's host, combined with every prefix of its path that is as long as some rule's path. Expressions
 meet the rules in an equi-join on the first 32 bits of their SHA-256 digest; the whole
 digest then confirms the hit. Of the rules that fit, the longest wins.
 
@@ -48,8 +48,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     ``block``. Pages that no rule fits have a NULL rule and the default verdict.
     """
     rules = rules.select("verdict", "host", "path").dropna().distinct()
-    lengths = rules.select(F.length("path").alias("n")).distinct()
-    cuts = sorted(r.n for r in lengths.collect())  # distinct path lengths, bounded by the longest rule
+
+    def sizes(size):  # different sizes of the rules, bounded by the longest rule
+        return sorted(r.n for r in rules.select(size.alias("n")).distinct().collect())
+
+    cuts, depths = sizes(F.length("path")), sizes(F.size(F.split("host", r"\.")))
     text = F.concat("host", "path")
     known = rules.select(
         text.alias("rule"), "verdict", F.length("host").alias("host_length"), F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("_digest")
@@ -57,8 +60,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
 
     split = pages.select("page_id", *[c.alias(n) for c, n in zip(split_url(F.col("url")), ("host", "path"))])
     distinct = split.select("host", "path").distinct().where("host <> ''")
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in depths]))
     prefixes = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in cuts]), lambda p: p.isNotNull())
     expressions = (
         distinct.withColumn("_suffix", F.explode(suffixes))
