@@ -36,11 +36,12 @@ def value_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int, int]:
         bucketed = counts.withColumn("_bucket", F.lit(0.0))
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        keyed = counts.withColumn("_v", F.col(value).cast("double"))
-        cuts = sorted(set(keyed.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
+        number = f"{value}_number"
+        keyed = counts.withColumn(number, F.col(value).cast("double"))
+        cuts = sorted(set(keyed.approxQuantile(number, probs, 1.0 / (4 * buckets))))
         splits = [float("-inf"), *cuts, float("inf")]
         bucketed = (
-            Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket").transform(keyed).drop("_v")
+            Bucketizer(splits=splits, inputCol=number, outputCol="_bucket").transform(keyed).drop(number)
         )
     inside = Window.partitionBy("_bucket").orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1

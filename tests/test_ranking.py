@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ranking
+from ledgerflow.plans.clv import clv_deciles
 
 
 def _brute(values):
@@ -30,6 +31,14 @@ def test_decile_matches_definition(spark, monkeypatch):
     assert [got[i] for i in range(n)] == expected
 
 
+def test_value_bands_of_many_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "VALUES_PER_BUCKET", 5)
+    report = spark.range(40).select(F.col("id").cast("double").alias("lifetime_value_usd"))
+    got = sorted(map(tuple, clv_deciles(report).collect()))
+    assert got[0] == (1, 4, 36.0 + 37 + 38 + 39, 36.0, 39.0)
+    assert [row[:2] for row in got] == [(decile, 4) for decile in range(1, 11)]
+
+
 def test_rank_plan_has_no_single_partition_window_over_rows(spark):
     df = spark.range(1000).select(F.col("id"), (F.col("id") % 17).alias("v"))
     plan = ranking.rank_desc(df, "v")._jdf.queryExecution().executedPlan().toString()
