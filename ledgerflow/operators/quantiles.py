@@ -3,7 +3,7 @@
 Spark's ``median`` keeps every distinct value of a group in one aggregation buffer,
 which breaks on a group holding a large share of the rows. Here an approximate
 quantile sketch (bounded memory, mergeable partial aggregates) brackets the middle
-ranks; only the rows inside the bracket, a small fraction of each group, are ranked
+ranks; only the values inside the bracket, a small fraction of each group, are ranked
 exactly. If a bracket misses its ranks (the sketch gives no hard guarantee) the group
 widens to its whole range, so the answer stays exact.
 """
@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.rates import sized_broadcast
+from ledgerflow.session import cut_lineage
+
 # Relative rank accuracy of the bracketing sketch.
 SKETCH_ACCURACY = 10_000
 # Largest group whose values Spark's exact ``median`` may hold in one aggregation buffer.
@@ -36,7 +39,7 @@ def grouped_median(df: DataFrame, group: str, value: str, out: str = "median") -
 
 def bracketed_median(vals: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """Exact grouped median that never holds a whole group: a quantile sketch brackets
-    the middle ranks and only rows inside the bracket are ranked."""
+    the middle ranks and only values inside the bracket are ranked."""
     delta = 3.0 / SKETCH_ACCURACY
     stats = vals.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -44,39 +47,37 @@ def bracketed_median(vals: DataFrame, group: str, value: str, out: str = "median
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
     )
-    bounds = stats.select(
-        group,
-        ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
-        ((F.col("_n") + 2) / 2).cast("long").alias("_k2"),
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-        "_min",
-        "_max",
-    )
-    # One pass counts, per group, the rows below and inside the bracket; ranks
-    # k1 <= k2 must fall inside (below, below + inside], else the group widens.
-    x = F.col(value)
-    counts = (
-        vals.join(bounds.select(group, "_lo", "_hi"), group)
-        .groupBy(group)
-        .agg(
-            F.count_if(x < F.col("_lo")).alias("_below"),
-            F.count_if((x >= F.col("_lo")) & (x <= F.col("_hi"))).alias("_inside"),
+    bounds = cut_lineage(
+        stats.select(
+            group,
+            ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
+            ((F.col("_n") + 2) / 2).cast("long").alias("_k2"),
+            F.col("_q")[0].alias("_lo"),
+            F.col("_q")[1].alias("_hi"),
+            "_min",
+            "_max",
         )
     )
-    ok = (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_inside"))
-    plan = bounds.join(counts, group).select(
-        group,
-        "_k1",
-        "_k2",
-        F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-    )
-    window = vals.join(plan, group).where((x >= F.col("_lo")) & (x <= F.col("_hi")))
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = window.withColumn("_r", F.row_number().over(w) + F.col("_below"))
-    picked = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
-    return picked.groupBy(group).agg(
-        ((F.max_by(value, "_r") + F.min_by(value, "_r")) / 2).alias(out)
-    )
+    groups = bounds.count()
+    found = cut_lineage(middle_values(vals, bounds, groups, group, value, out))
+    missed = bounds.join(found.where(F.col(out).isNull()), group, "left_semi").withColumns({"_lo": F.col("_min"), "_hi": F.col("_max")})
+    if missed.isEmpty():
+        return found
+    return found.where(F.col(out).isNotNull()).unionByName(middle_values(vals, missed, groups, group, value, out))
+
+
+def middle_values(vals: DataFrame, bounds: DataFrame, groups: int, group: str, value: str, out: str) -> DataFrame:
+    """(group, out): the mean of the values at ranks ``_k1`` and ``_k2``, or NULL where one of them
+    lies outside ``_lo`` to ``_hi``.
+
+    The rows meet their bounds where they are and are counted there: by value inside the
+    bounds, in one number below and one above. Only these counts are shuffled.
+    """
+    x = F.col(value)
+    place = F.when(x < F.col("_lo"), -1).when(x > F.col("_hi"), 1).otherwise(0)
+    placed = vals.join(sized_broadcast(bounds, groups), group).select(group, "_k1", "_k2", place.alias("_place"), F.when(place == 0, x).alias("_x"))
+    counts = placed.groupBy(group, "_k1", "_k2", "_place", "_x").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(group).orderBy("_place", "_x"))
+    middle = counts.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_k1")) & (F.col("_upto") - F.col("_rows") < F.col("_k2")))
+    inside = F.min("_place").eqNullSafe(0) & F.max("_place").eqNullSafe(0)
+    return middle.groupBy(group).agg(F.when(inside, (F.max("_x") + F.min("_x")) / 2).alias(out))
