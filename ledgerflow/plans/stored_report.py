@@ -21,6 +21,8 @@ from ledgerflow.session import finished_writes, work_dir
 from ledgerflow.sources import extract_source, read_order_updates
 from ledgerflow.sources.keyed_table import DELETED, KeyedTable
 
+# What the figures are made of.
+FACTS = ["customer_id", "status", "usd_amount", "fx_rate_source"]
 FIGURES = {"total_orders_placed": "bigint", "_ltv": "decimal(38,2)", "_assumed": "decimal(38,2)"}
 
 
@@ -34,7 +36,7 @@ class StoredReport:
 
     def build(self, dim: DataFrame) -> None:
         """Compute the report from all facts. The customers of ``dim`` are those it keeps up to date."""
-        self._write(ranked_values(dim, self.facts.read()), self.facts.batches()[-1])
+        self._write(ranked_values(dim, self.facts.only(*FACTS).read()), self.facts.batches()[-1])
 
     def read(self) -> DataFrame:
         return report_columns(self._state(self._states()[-1]))
@@ -72,7 +74,7 @@ class StoredReport:
         )
 
     def _live(self, batch: int, orders: DataFrame) -> DataFrame:
-        return self.facts.state(batch, orders).where(~F.col(DELETED))
+        return self.facts.only(*FACTS).state(batch, orders).where(~F.col(DELETED))
 
     def _states(self) -> list[int]:
         return finished_writes(self.facts.spark, self.path, "upto")

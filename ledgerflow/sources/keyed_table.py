@@ -14,7 +14,7 @@ storage's own retention rules may remove them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ class KeyedTable:
     key: str
     columns: list[str]
 
+    def only(self, *columns: str) -> KeyedTable:
+        """The same table with no more than these columns and its key, so that reads shuffle less."""
+        return replace(self, columns=[self.key, *columns])
+
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path.rstrip('/')}/{BATCH}={batch_id}"
 
@@ -91,7 +95,8 @@ class KeyedTable:
         later = [b for b in batches if not folded or b > folded[-1]]
         if not folded:
             return self._latest(self._among(self._rows(later), keys))
-        snapshot = self._among(self.spark.read.parquet(self._snapshot_path(folded[-1])), keys)
+        snapshot = self.spark.read.parquet(self._snapshot_path(folded[-1])).select(*self.columns, VERSION, DELETED)
+        snapshot = self._among(snapshot, keys)
         if not later:
             return snapshot
         changes = self._latest(self._among(self._rows(later), keys))
@@ -118,7 +123,8 @@ class KeyedTable:
         paths = [self.batch_path(b) for b in batches]
         if not paths:
             return self._rows(self.batches()[:1]).where("false")
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
+        rows = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.columns, VERSION, DELETED, BATCH)
 
     def _among(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         if keys is None:

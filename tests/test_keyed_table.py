@@ -22,3 +22,14 @@ def test_versions_deletions_and_replays(spark, tmp_path):
     assert {r.k: r.v for r in table.read().collect()} == expected
     assert {r.k: r.v for r in table.read(base_batch=0).collect()} == expected
     assert table.has_batch(3) and not table.has_batch(9)
+
+
+def test_reads_of_few_columns_leave_the_others_out(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", ["k", "a", "b"])
+    for n, rows in enumerate(([(1, "x", "p"), (2, "y", "q")], [(2, "z", "r")])):
+        table.write_batch(spark.createDataFrame(rows, "k int, a string, b string"), n, F.lit(n))
+        some = table.only("b").read()
+        plan = some._jdf.queryExecution().optimizedPlan().toString()
+        assert some.columns == ["k", "b"] and " a#" not in plan.replace("[", " ").replace(",", " ").split("Relation")[0]
+        table.compact()
+    assert sorted(map(tuple, table.only("b").read().collect())) == [(1, "p"), (2, "r")]
