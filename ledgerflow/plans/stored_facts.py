@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import month_text, parse_datetime, utc_date
 from ledgerflow.operators.orders import clean_orders, convert_to_usd, filter_invalid_amounts, valid_amount
 from ledgerflow.operators.rates import RateBook
-from ledgerflow.session import cut_lineage, work_dir
+from ledgerflow.session import cut_lineage, drop_scratch, work_dir
 from ledgerflow.sources import extract_source, read_order_updates
 from ledgerflow.sources.keyed_table import DELETED, VERSION, KeyedTable
 from ledgerflow.sources.schemas import FACT_COLUMNS, FX_ASSUMED_USD, FX_EXACT
@@ -78,7 +78,8 @@ def reload_month(table: KeyedTable, resent: DataFrame, month: str, book: RateBoo
     Stored facts dated in the month, and those whose order is sent again, go unless a valid resent
     order takes their place. All of it is one batch: readers find the old month or the new one.
     """
-    stored = table.state().select("order_id", VERSION, DELETED, month_text(parse_datetime("order_date")).alias("month"))
+    resent = cut_lineage(resent)  # read four times
+    stored = table.only("order_date").state().select("order_id", VERSION, DELETED, month_text(parse_datetime("order_date")).alias("month"))
     sent = clean_orders(resent, book).withColumn("sent", F.lit(True))
     assert_unique_key(resent.select("order_id"), "order_id", "resent orders")
     again = resent.select(F.col("order_id").alias("sent_id"))
@@ -86,6 +87,7 @@ def reload_month(table: KeyedTable, resent: DataFrame, month: str, book: RateBoo
     touched = known.where(F.col("sent_id").isNotNull() | ((F.col("month") == month) & ~F.col(DELETED)))
     rows = touched.select("order_id", VERSION).join(sent, "order_id", "full")
     table.write_batch(rows, table.next_batch(), F.coalesce(VERSION, first_delivery()), F.col("sent").isNull())
+    drop_scratch(resent)
 
 
 # -- runnable with a fresh folder under the shared checkpoint folder ----------------------
