@@ -141,7 +141,8 @@ class KeyedTable:
     def _latest(self, batches: DataFrame) -> DataFrame:
         rank = F.struct(F.col(VERSION), F.col(BATCH))
         others = [c for c in self.columns if c != self.key]
-        latest = batches.groupBy(self.key).agg(F.max_by(F.struct(*others, VERSION, DELETED), rank).alias("_row"))
+        # Few keys repeat, so rows are not sorted and thinned before the shuffle but once, after it.
+        latest = batches.repartition(self.key).groupBy(self.key).agg(F.max_by(F.struct(*others, VERSION, DELETED), rank).alias("_row"))
         return latest.select(
             *[F.col(self.key) if c == self.key else F.col(f"_row.{c}").alias(c) for c in self.columns],
             F.col(f"_row.{VERSION}").alias(VERSION),
