@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.jobs import csv_fallback_export, etl_job, publish_load, run_load
-from ledgerflow.sources import load_raw_tables
+from ledgerflow.sources import load_raw_tables, sinks
 from ledgerflow.sources.csv_files import read_csv
 from ledgerflow.sources.releases import Releases
 from ledgerflow.sources.schemas import CUSTOMER_COLUMNS, struct_of
@@ -35,6 +35,18 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert header == "customer_id,full_name,email,phone,signup_date"
 
 
+def test_a_frequent_key_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BUCKET_FILE_ROWS", 100)
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    back = sinks.write_bucketed(rows, "frequent_keys", "k", 4, str(tmp_path / "t"))
+    sizes = back.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert sizes < 200
+    assert sorted(map(tuple, back.select("id", "k").collect())) == sorted(map(tuple, rows.collect()))
+    totals = back.groupBy("k").count()
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert {r["k"]: r["count"] for r in totals.collect()}[7] == 1001
+
+
 def test_csv_fallback_export_reads_back_the_dimension(spark, tmp_path):
     base = write_tables(spark, tmp_path / "raw", customers=ODD_CUSTOMERS)
     back = csv_fallback_export(spark, base, str(tmp_path / "out"))
