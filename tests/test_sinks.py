@@ -35,6 +35,14 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert header == "customer_id,full_name,email,phone,signup_date"
 
 
+def test_large_exports_have_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    path = str(tmp_path / "csv")
+    assert write_csv(spark.range(0, 95, 1, 1), path) == 95
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
+    assert read_csv(spark, path, spark.range(1).schema).distinct().count() == 95
+
+
 def test_a_frequent_key_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BUCKET_FILE_ROWS", 100)
     rows = spark.range(2000).select("id", F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
